@@ -47,17 +47,25 @@ def _date_lit(d: _dt.date | str) -> Column:
 
 
 def canonical_time_text(text: Column | str) -> Column:
-    """Rewrites accepted text as ``yyyy-MM-ddTHH:mm[:ss[.f]]<offset>``; NULL
-    when the text is NULL or outside the grammar."""
+    """Rewrites accepted text as ``yyyy-MM-ddTHH:mm:ss[.f]<offset>``; NULL
+    when the text is NULL or outside the grammar.
+
+    Spark's cast needs the seconds when an offset follows, so a time written
+    as ``HH:mm`` gets ``:00`` (inserted by position: the grammar fixes where
+    the seconds start).
+    """
     text = _col(text)
     s = F.regexp_replace(text, _EDGE_SPACE, "")
     n = F.length(s)
+    with_seconds = F.when(F.substring(s, 17, 1) == ":", s).otherwise(
+        F.concat(F.substring(s, 1, 16), F.lit(":00"), F.substring(s, 17, 1 << 20))
+    )
     completed = (
-        F.when(n == 4, F.concat(s, F.lit("-01-01T00:00Z")))
-        .when(n == 7, F.concat(s, F.lit("-01T00:00Z")))
-        .when(n == 10, F.concat(s, F.lit("T00:00Z")))
-        .when(s.rlike(_OFFSET_AT_END), s)
-        .otherwise(F.concat(s, F.lit("Z")))
+        F.when(n == 4, F.concat(s, F.lit("-01-01T00:00:00Z")))
+        .when(n == 7, F.concat(s, F.lit("-01T00:00:00Z")))
+        .when(n == 10, F.concat(s, F.lit("T00:00:00Z")))
+        .when(with_seconds.rlike(_OFFSET_AT_END), with_seconds)
+        .otherwise(F.concat(with_seconds, F.lit("Z")))
     )
     return F.when(text.rlike(TIME_TEXT_PATTERN), completed)
 

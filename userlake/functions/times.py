@@ -33,8 +33,8 @@ TIME_TEXT_PATTERN = (
     r"^\s*\d{4}(-\d{2}(-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?"
     r"(Z|[+-]\d{2}:\d{2})?)?)?)?\s*$"
 )
-_OFFSET_AT_END = r"(Z|[+-]\d{2}:\d{2})$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# The white space a surrounding \s in the grammar allows, trimmed without a regex.
+_EDGE_SPACE = " \t\n\r\f\u000b"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -46,28 +46,45 @@ def _date_lit(d: _dt.date | str) -> Column:
     return F.lit(d if isinstance(d, str) else d.isoformat()).cast("date")
 
 
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_EDGE_SPACE))
+
+
+# Completes a date or time cut short: the text's own characters, then the rest
+# of this template from the same position.
+_TEMPLATE = "0000-01-01T00:00:00"
+
+
 def canonical_time_text(text: Column | str) -> Column:
     """Rewrites accepted text as ``yyyy-MM-ddTHH:mm:ss[.f]<offset>``; NULL
     when the text is NULL or outside the grammar.
 
-    Spark's cast needs the seconds when an offset follows, so a time written
-    as ``HH:mm`` gets ``:00`` (inserted by position: the grammar fixes where
-    the seconds start).
+    Only the grammar check is a regular expression. Once the text fits the
+    grammar its parts sit at fixed positions: an offset ends in ``Z`` or has
+    its sign six characters from the end, and whatever precedes it is a
+    prefix of ``yyyy-MM-ddTHH:mm:ss[.f]``, completed from a template (so
+    ``HH:mm`` gets the ``:00`` seconds that Spark's cast needs before an
+    offset). A missing offset becomes ``Z``.
+
+    The expression has no top-level branch: validity is applied by appending
+    NULL, so Spark evaluates the trimmed text once per row as a common
+    subexpression and the generated code stays small.
     """
     text = _col(text)
-    s = F.regexp_replace(text, _EDGE_SPACE, "")
+    s = _trimmed(text)
     n = F.length(s)
-    with_seconds = F.when(F.substring(s, 17, 1) == ":", s).otherwise(
-        F.concat(F.substring(s, 1, 16), F.lit(":00"), F.substring(s, 17, 1 << 20))
+    zone_len = (
+        F.when(n <= 10, F.lit(0))
+        .when(F.substring(s, -1, 1) == "Z", F.lit(1))
+        .when(F.substring(s, -6, 1).isin("+", "-"), F.lit(6))
+        .otherwise(F.lit(0))
     )
-    completed = (
-        F.when(n == 4, F.concat(s, F.lit("-01-01T00:00:00Z")))
-        .when(n == 7, F.concat(s, F.lit("-01T00:00:00Z")))
-        .when(n == 10, F.concat(s, F.lit("T00:00:00Z")))
-        .when(with_seconds.rlike(_OFFSET_AT_END), with_seconds)
-        .otherwise(F.concat(with_seconds, F.lit("Z")))
-    )
-    return F.when(text.rlike(TIME_TEXT_PATTERN), completed)
+    m = n - zone_len
+    body = s.substr(F.lit(1), m)
+    fill = F.lit(_TEMPLATE).substr(m + 1, F.lit(len(_TEMPLATE)))
+    zone = F.when(zone_len == 0, F.lit("Z")).otherwise(s.substr(m + 1, zone_len))
+    valid = F.when(text.rlike(TIME_TEXT_PATTERN), F.lit(""))
+    return F.concat(body, fill, zone, valid)
 
 
 def parse_registration_time(text: Column | str, *, strict: bool = False) -> Column:
@@ -116,13 +133,8 @@ def tenure_days(ts: Column | str, as_of: _dt.date | str | None = None) -> Column
 def registration_month(text: Column | str) -> Column:
     """``yyyy-MM`` as written in the text's own date part (any offset ignored);
     a bare year gives month 01. NULL when the text does not parse."""
-    text = _col(text)
-    s = F.regexp_replace(text, _EDGE_SPACE, "")
-    month = F.when(F.length(s) >= 7, F.substring(s, 6, 2)).otherwise(F.lit("01"))
-    return F.when(
-        parse_registration_time(text).isNotNull(),
-        F.concat(F.substring(s, 1, 4), F.lit("-"), month),
-    )
+    canonical = canonical_time_text(text)
+    return F.when(canonical.try_cast("timestamp").isNotNull(), F.substring(canonical, 1, 7))
 
 
 def whole_days_between(start: Column | str, end: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """DataFrame -> DataFrame transformations and reports."""
 
 from userlake.operators.dashboard import (
+    city_counts,
     city_stats,
     monthly_registrations,
     salary_band_counts,

@@ -136,12 +136,18 @@ def top_cities(df: DataFrame, k: int = 10) -> DataFrame:
 
 def monthly_registrations(df: DataFrame) -> DataFrame:
     """Rows per ``yyyy-MM`` month written in ``data_cadastro``, oldest first;
-    unreadable or missing times are dropped and empty months are absent."""
+    unreadable or missing times are dropped and empty months are absent.
+
+    Rows are grouped first and the count is of the month itself, so the
+    group of unreadable times counts 0 and is dropped after the aggregate:
+    the month is computed once per row, inside the aggregate's projection,
+    instead of again in a filter below it.
+    """
     return (
         df.select(registration_month("data_cadastro").alias("mes_cadastro"))
-        .where(F.col("mes_cadastro").isNotNull())
         .groupBy("mes_cadastro")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.count("mes_cadastro").alias("count"))
+        .where(F.col("count") > 0)
         .orderBy("mes_cadastro")
     )
 

@@ -63,15 +63,23 @@ def approx_distinct_emails(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFram
 
 
 def approx_distinct_emails_by_month(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct case-folded addresses per registration month."""
+    """Estimated distinct case-folded addresses per registration month.
+
+    Rows are grouped by month first; a month is kept when it has a row with
+    both a month and an address (the group of unreadable times has none), so
+    the month is computed once per row in the aggregate's projection."""
+    k = F.col("k")
     return (
         df.select(
-            registration_month("data_cadastro").alias("mes_cadastro"),
-            email_key("email").alias("k"),
+            registration_month("data_cadastro").alias("mes_cadastro"), email_key("email").alias("k")
         )
-        .where(F.col("mes_cadastro").isNotNull() & F.col("k").isNotNull())
         .groupBy("mes_cadastro")
-        .agg(F.approx_count_distinct("k", rsd).alias("distinct_emails"))
+        .agg(
+            F.approx_count_distinct(k, rsd).alias("distinct_emails"),
+            F.count(F.when(k.isNotNull(), F.col("mes_cadastro"))).alias("_rows"),
+        )
+        .where(F.col("_rows") > 0)
+        .select("mes_cadastro", "distinct_emails")
         .orderBy("mes_cadastro")
     )
 

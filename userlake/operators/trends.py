@@ -18,32 +18,38 @@ from userlake.functions import (
 from userlake.operators.enrich import DEFAULT_AS_OF
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("mes_cadastro", registration_month("data_cadastro")).where(
-        F.col("mes_cadastro").isNotNull()
-    )
+# Reports that drop rows with an unreadable time group first and count the
+# derived key itself: the group of unreadable rows then counts 0 and is
+# dropped after the aggregate, so the time text is parsed once per row in the
+# aggregate's projection rather than again in a filter pushed below it.
+_MONTH = "mes_cadastro"
 
 
 def monthly_band_counts(df: DataFrame) -> DataFrame:
     """Rows per (``yyyy-MM`` month, salary band) pair that occurs."""
     return (
-        _with_month(df)
-        .groupBy("mes_cadastro", salary_band("salario").alias("faixa_salario"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy("mes_cadastro", "faixa_salario")
+        df.select(
+            registration_month("data_cadastro").alias(_MONTH),
+            salary_band("salario").alias("faixa_salario"),
+        )
+        .groupBy(_MONTH, "faixa_salario")
+        .agg(F.count(_MONTH).alias("count"))
+        .where(F.col("count") > 0)
+        .orderBy(_MONTH, "faixa_salario")
     )
 
 
 def monthly_salary_trend(df: DataFrame) -> DataFrame:
     """Per month: rows and mean usable salary."""
     return (
-        _with_month(df)
-        .groupBy("mes_cadastro")
+        df.select(registration_month("data_cadastro").alias(_MONTH), "salario")
+        .groupBy(_MONTH)
         .agg(
-            F.count(F.lit(1)).alias("total_usuarios"),
+            F.count(_MONTH).alias("total_usuarios"),
             F.avg(usable_salary("salario")).alias("salario_medio"),
         )
-        .orderBy("mes_cadastro")
+        .where(F.col("total_usuarios") > 0)
+        .orderBy(_MONTH)
     )
 
 
@@ -53,13 +59,14 @@ def daily_registrations(df: DataFrame) -> DataFrame:
     parts = registration_date_parts(parse_registration_time("data_cadastro"))
     return (
         df.select(parts.alias("p"))
-        .where(F.col("p.ano").isNotNull())
-        .groupBy(
+        .select(
             F.col("p.ano").alias("ano_cadastro"),
             F.col("p.mes").alias("mes_cadastro"),
             F.col("p.dia").alias("dia_cadastro"),
         )
-        .agg(F.count(F.lit(1)).alias("count"))
+        .groupBy("ano_cadastro", "mes_cadastro", "dia_cadastro")
+        .agg(F.count("ano_cadastro").alias("count"))
+        .where(F.col("count") > 0)
         .orderBy("ano_cadastro", "mes_cadastro", "dia_cadastro")
     )
 
@@ -70,14 +77,14 @@ def tenure_by_band(df: DataFrame, *, as_of: _dt.date | str | None = DEFAULT_AS_O
     t = tenure_days(parse_registration_time("data_cadastro"), as_of)
     return (
         df.select(salary_band("salario").alias("faixa_salario"), t.alias("dias"))
-        .where(F.col("dias").isNotNull())
         .groupBy("faixa_salario")
         .agg(
-            F.count(F.lit(1)).alias("users"),
+            F.count("dias").alias("users"),
             F.min("dias").alias("min_dias"),
             F.max("dias").alias("max_dias"),
             F.avg("dias").alias("avg_dias"),
         )
+        .where(F.col("users") > 0)
         .orderBy("faixa_salario")
     )
 
@@ -91,14 +98,15 @@ def top_cities_by_month(df: DataFrame, k: int = 3) -> DataFrame:
     inside each partition before the final selection.
     """
     counts = (
-        _with_month(df)
-        .where(F.col("cidade").isNotNull())
-        .groupBy("mes_cadastro", "cidade")
-        .agg(F.count(F.lit(1)).alias("count"))
+        df.where(F.col("cidade").isNotNull())
+        .select(registration_month("data_cadastro").alias(_MONTH), "cidade")
+        .groupBy(_MONTH, "cidade")
+        .agg(F.count(_MONTH).alias("count"))
+        .where(F.col("count") > 0)
     )
-    w = Window.partitionBy("mes_cadastro").orderBy(F.col("count").desc(), F.col("cidade").asc())
+    w = Window.partitionBy(_MONTH).orderBy(F.col("count").desc(), F.col("cidade").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select("mes_cadastro", "rank", "cidade", "count")
+        .select(_MONTH, "rank", "cidade", "count")
     )

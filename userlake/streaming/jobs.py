@@ -188,11 +188,13 @@ def start_monthly_registrations(
 ) -> StreamingQuery:
     months = (
         source.select(registration_month("data_cadastro").alias("mes_cadastro"))
-        .where(F.col("mes_cadastro").isNotNull())
         .groupBy("mes_cadastro")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.count("mes_cadastro").alias("count"))
+    )
+    return _complete(
+        months, location, checkpoint, trigger, "monthly_registrations",
+        lambda batch: batch.where(F.col("count") > 0),
     )
-    return _complete(months, location, checkpoint, trigger, "monthly_registrations")
 
 
 def streaming_monthly_registrations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

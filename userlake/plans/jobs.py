@@ -159,12 +159,15 @@ def registrations_csv_export(
     return csv_reader(spark, SILVER).csv(location)
 
 
-def write_daily_partitions(df: DataFrame, root: str, column: str = "run_date") -> None:
+def write_daily_partitions(
+    df: DataFrame, root: str, column: str = "run_date", *, known_nonempty: bool = False
+) -> None:
     """Writes rows as CSV folders ``<root>/<column>=<value>``; only the days
     present in ``df`` are replaced (dynamic partition overwrite), other days
     stay as they are. An empty write is refused, since it would replace
-    nothing and leave stale days looking current."""
-    if df.isEmpty():
+    nothing and leave stale days looking current; callers that produce rows
+    by construction pass ``known_nonempty`` to skip that check's extra job."""
+    if not known_nonempty and df.isEmpty():
         raise ValueError("refusing an empty daily write")
     (
         csv_writer(df)
@@ -195,6 +198,22 @@ def daily_partition_write(spark: SparkSession, root: str, out: str | None = None
     return back.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_EXPORT.fields])
 
 
+# Rows per output file of the daily export; a day with more rows is spread
+# over several files (and tasks).
+ROWS_PER_FILE = 1_000_000
+
+
+def _by_day(rows: DataFrame, n: int) -> DataFrame:
+    """Clusters generated rows by day before the write: one file per day, or
+    ``ceil(n / ROWS_PER_FILE)`` files for large days, instead of one file per
+    task in every day folder."""
+    files = max(1, -(-n // ROWS_PER_FILE))
+    if files == 1:
+        return rows.repartition("run_date")
+    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(files))
+    return rows.repartition(F.col("run_date"), spread)
+
+
 def export_day_folder(root: str, run_date: _dt.date) -> str:
     return f"{root.rstrip('/')}/run_date={run_date.isoformat()}"
 
@@ -217,7 +236,7 @@ def run_daily_export(
     Returns the folder path."""
     day = _as_date(run_date)
     rows = generate_export_days(spark, source, [day], n, seed=seed)
-    write_daily_partitions(rows, root)
+    write_daily_partitions(_by_day(rows, n), root, known_nonempty=True)
     return export_day_folder(root, day)
 
 
@@ -246,7 +265,7 @@ def backfill_daily_exports(
     n: int = 100,
     *,
     seed: int | str = 42,
-    chunk_days: int = 31,
+    chunk_days: int = 92,
 ) -> list[_dt.date]:
     """Runs the daily export for every day from ``first`` to ``last`` that has
     no folder yet, ``chunk_days`` days per write job.
@@ -264,10 +283,14 @@ def backfill_daily_exports(
     todo = [d for d in todo if d.isoformat() not in done]
     if not todo:
         return []
-    pools = daily_user_pools(source)
-    for i in range(0, len(todo), chunk_days):
-        chunk = todo[i : i + chunk_days]
-        write_daily_partitions(generate_export_days(spark, source, chunk, n, seed=seed, pools=pools), root)
+    pools = daily_user_pools(source, keep=True)
+    try:
+        for i in range(0, len(todo), chunk_days):
+            chunk = todo[i : i + chunk_days]
+            rows = generate_export_days(spark, source, chunk, n, seed=seed, pools=pools)
+            write_daily_partitions(_by_day(rows, n), root, known_nonempty=True)
+    finally:
+        pools.release()
     return todo
 
 

@@ -9,7 +9,7 @@ given a dense index without collecting them.
 Pool indexing is distributed: values are hashed into a fixed number of
 buckets, ranked inside their bucket by a window partitioned on the bucket,
 and offset by the sizes of the buckets before them. Only the bucket sizes
-(at most :data:`POOL_BUCKETS` numbers) reach the driver. A generated row
+(at most :data:`POOL_BUCKETS` numbers per field) reach the driver. A generated row
 picks ``hash mod pool size`` and finds its value with an equi-join, which
 adaptive execution broadcasts when the pool is small.
 """
@@ -29,11 +29,15 @@ SECONDS_PER_YEAR = 365 * 86_400
 
 
 @dataclass(frozen=True)
-class Pool:
-    """Distinct values ``v`` with a dense index ``idx`` in ``0 .. size-1``."""
+class Pools:
+    """Distinct values per field: ``frame`` holds ``(f, idx, v)`` with a dense
+    ``idx`` in ``0 .. sizes[f] - 1`` for each field ``f``."""
 
     frame: DataFrame
-    size: int
+    sizes: dict[str, int]
+
+    def release(self) -> None:
+        self.frame.unpersist()
 
 
 def field_hash(seed: str | Column, field: str, row_id: Column) -> Column:
@@ -47,33 +51,53 @@ def uniform_int(seed: str | Column, field: str, row_id: Column, n: int) -> Colum
     return F.pmod(field_hash(seed, field, row_id), F.lit(n))
 
 
-def build_pool(values: DataFrame, name: str) -> Pool:
-    """Indexes the distinct non-NULL values of the single column of
-    ``values``. Fails when there is none."""
-    col = values.columns[0]
-    distinct = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
-    bucketed = distinct.withColumn("b", F.pmod(F.xxhash64("v"), F.lit(POOL_BUCKETS)).cast("int"))
+def build_pools(spark: SparkSession, values: dict[str, DataFrame], *, keep: bool = False) -> Pools:
+    """Indexes the distinct non-NULL values of each single-column frame in
+    ``values`` in one distributed pipeline. Fails when a field has none.
+
+    Values are tagged with their field, hashed into :data:`POOL_BUCKETS`
+    buckets per field and ranked by value inside their bucket. Only the
+    bucket sizes (at most ``POOL_BUCKETS`` per field) are collected; their
+    running offsets go back as a broadcast table of that bounded size. With
+    ``keep=True`` the indexed pools are persisted for repeated draws.
+    """
+    tagged = None
+    for field, frame in values.items():
+        part = frame.select(F.lit(field).alias("f"), F.col(frame.columns[0]).cast("string").alias("v"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    distinct = tagged.where(F.col("v").isNotNull()).distinct()
+    bucketed = distinct.withColumn("b", F.pmod(F.xxhash64("f", "v"), F.lit(POOL_BUCKETS)).cast("int"))
     ranked = bucketed.withColumn(
-        "j", F.row_number().over(Window.partitionBy("b").orderBy("v")) - 1
+        "j", F.row_number().over(Window.partitionBy("f", "b").orderBy("v")) - 1
+    )
+    counts = bucketed.groupBy("f", "b").agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes = {field: 0 for field in values}
+    per_field: dict[str, dict[int, int]] = {field: {} for field in values}
+    for r in counts:
+        per_field[r["f"]][r["b"]] = r["n"]
+        sizes[r["f"]] += r["n"]
+    empty = [field for field, n in sizes.items() if n == 0]
+    if empty:
+        raise ValueError(f"no usable {', '.join(empty)} values to draw from")
+    offsets = []
+    for field, buckets in per_field.items():
+        running = 0
+        for b in sorted(buckets):
+            offsets.append((field, b, running))
+            running += buckets[b]
+    table = spark.createDataFrame(offsets, "f string, b int, o long")
+    frame = ranked.join(F.broadcast(table), ["f", "b"]).select(
+        "f", (F.col("o") + F.col("j")).cast("bigint").alias("idx"), "v"
     )
-    sizes = {r["b"]: r["n"] for r in bucketed.groupBy("b").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    if total == 0:
-        raise ValueError(f"no usable {name} values to draw from")
-    offsets, running = [], 0
-    for b in range(POOL_BUCKETS):
-        offsets.append(running)
-        running += sizes.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("b") + 1)
-    return Pool(ranked.select((offset + F.col("j")).cast("bigint").alias("idx"), "v"), total)
-
-
-def draw(rows: DataFrame, pool: Pool, seed: str | Column, field: str, row_id: str = "id") -> DataFrame:
-    """Adds column ``field`` to ``rows``: a value of ``pool`` chosen by the
-    hash of (seed, field, row id)."""
+    return Pools(frame.persist() if keep else frame, sizes)
+
+
+def draw(rows: DataFrame, pools: Pools, seed: str | Column, field: str, row_id: str = "id") -> DataFrame:
+    """Adds column ``field`` to ``rows``: a value of the field's pool chosen by
+    the hash of (seed, field, row id)."""
     key = f"_k_{field}"
-    picked = rows.withColumn(key, uniform_int(seed, field, F.col(row_id), pool.size))
-    values = pool.frame.select(F.col("idx").alias(key), F.col("v").alias(field))
+    picked = rows.withColumn(key, uniform_int(seed, field, F.col(row_id), pools.sizes[field]))
+    values = pools.frame.where(F.col("f") == field).select(F.col("idx").alias(key), F.col("v").alias(field))
     return picked.join(values, key, "inner").drop(key)
 
 
@@ -84,19 +108,18 @@ def _date(d: _dt.date | str) -> _dt.date:
 # ---------------------------------------------------------------- daily users
 
 
-def daily_user_pools(daily_users: DataFrame) -> dict[str, Pool]:
+def daily_user_pools(daily_users: DataFrame, *, keep: bool = False) -> Pools:
     """Name, e-mail and location pools from exported daily users."""
-    return {
-        "name": build_pool(
-            daily_users.select("name").where(F.length(F.trim("name")) > 0), "name"
-        ),
-        "email": build_pool(
-            daily_users.select("email").where(F.col("email").rlike(r"^[^@]+@[^@]+$")), "email"
-        ),
-        "location": build_pool(
-            daily_users.select("location").where(F.length(F.trim("location")) > 0), "location"
-        ),
-    }
+    spark = daily_users.sparkSession
+    return build_pools(
+        spark,
+        {
+            "name": daily_users.select("name").where(F.length(F.trim("name")) > 0),
+            "email": daily_users.select("email").where(F.col("email").rlike(r"^[^@]+@[^@]+$")),
+            "location": daily_users.select("location").where(F.length(F.trim("location")) > 0),
+        },
+        keep=keep,
+    )
 
 
 def generate_daily_users(
@@ -106,7 +129,7 @@ def generate_daily_users(
     *,
     seed: int | str = 42,
     as_of: _dt.date | str = DEFAULT_AS_OF,
-    pools: dict[str, Pool] | None = None,
+    pools: Pools | None = None,
 ) -> DataFrame:
     """``n`` users in the daily export schema: name, e-mail and location drawn
     independently from ``daily_users``; age 18 to 80; gender ``M`` or ``F``;
@@ -132,7 +155,7 @@ def generate_export_days(
     n: int = 100,
     *,
     seed: int | str = 42,
-    pools: dict[str, Pool] | None = None,
+    pools: Pools | None = None,
 ) -> DataFrame:
     """``n`` export rows for each of ``days`` in one distributed job, with a
     ``run_date`` column. The rows of a day equal those of a one-day run."""
@@ -153,7 +176,7 @@ def generate_export_days(
 DAILY_USER_COLUMNS = ("name", "email", "age", "gender", "location", "registration_date")
 
 
-def _daily_user_fields(rows: DataFrame, pools: dict[str, Pool], seed: Column) -> DataFrame:
+def _daily_user_fields(rows: DataFrame, pools: Pools, seed: Column) -> DataFrame:
     rid = F.col("id")
     base = rows.select(
         "id",
@@ -166,33 +189,28 @@ def _daily_user_fields(rows: DataFrame, pools: dict[str, Pool], seed: Column) ->
         seed.alias("_seed"),
     )
     for field in ("name", "email", "location"):
-        base = draw(base, pools[field], F.col("_seed"), field)
+        base = draw(base, pools, F.col("_seed"), field)
     return base
 
 
 # -------------------------------------------------------------- registrations
 
 
-def registration_pools(user_records: DataFrame) -> dict[str, Pool]:
+def registration_pools(user_records: DataFrame) -> Pools:
     """Name, e-mail and city pools from raw registration records: trimmed
     names of two or more words, lower-case addresses with one ``@`` and no
     white space, and ``City/UF`` cities."""
     nome = F.trim("nome")
-    return {
-        "nome": build_pool(
-            user_records.select(nome.alias("nome")).where(F.col("nome").contains(" ")), "nome"
-        ),
-        "email": build_pool(
-            user_records.select("email").where(
+    return build_pools(
+        user_records.sparkSession,
+        {
+            "nome": user_records.select(nome.alias("nome")).where(F.col("nome").contains(" ")),
+            "email": user_records.select("email").where(
                 F.col("email").rlike(r"^[^@\s]+@[^@\s]+$") & (F.col("email") == F.lower("email"))
             ),
-            "email",
-        ),
-        "cidade": build_pool(
-            user_records.select("cidade").where(F.col("cidade").rlike(r"^\S(.*\S)?/[A-Z]{2}$")),
-            "cidade",
-        ),
-    }
+            "cidade": user_records.select("cidade").where(F.col("cidade").rlike(r"^\S(.*\S)?/[A-Z]{2}$")),
+        },
+    )
 
 
 def generate_registrations(
@@ -203,7 +221,7 @@ def generate_registrations(
     seed: int | str = 42,
     as_of: _dt.date | str = DEFAULT_AS_OF,
     max_rows: int | None = None,
-    pools: dict[str, Pool] | None = None,
+    pools: Pools | None = None,
 ) -> DataFrame:
     """``n`` registration records as the user API serves them, ids 1 to ``n``.
 
@@ -228,5 +246,5 @@ def generate_registrations(
         ),
     )
     for field in ("nome", "email", "cidade"):
-        base = draw(base, pools[field], s, field)
+        base = draw(base, pools, s, field)
     return base.select("id", "nome", "email", "cidade", "salario", "data_cadastro")

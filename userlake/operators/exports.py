@@ -89,14 +89,14 @@ def export_health(runs: DataFrame, users: DataFrame) -> DataFrame:
     """Per task: days run, days with a success, failed tries, days with two or
     more successes and rows kept in chosen tries."""
     per_day = runs.groupBy("dag_id", "run_date").agg(
-        F.sum((F.col("state") == SUCCESS).cast("int")).alias("ok"),
-        F.sum((F.col("state") == FAILED).cast("int")).alias("failed"),
+        F.count(F.when(F.col("state") == SUCCESS, F.lit(1))).alias("ok"),
+        F.count(F.when(F.col("state") == FAILED, F.lit(1))).alias("failed"),
     )
     per_dag = per_day.groupBy("dag_id").agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum((F.col("ok") > 0).cast("int")).alias("successful_days"),
+        F.count(F.when(F.col("ok") > 0, F.lit(1))).alias("successful_days"),
         F.sum("failed").alias("failed_tries"),
-        F.sum((F.col("ok") >= 2).cast("int")).alias("rerun_days"),
+        F.count(F.when(F.col("ok") >= 2, F.lit(1))).alias("rerun_days"),
     )
     kept = (
         chosen_tries(runs)
@@ -121,8 +121,8 @@ def daily_user_demographics(users: DataFrame, runs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("users"),
         F.sum("age").alias("age_sum"),
         F.count("age").alias("age_n"),
-        F.sum((F.col("gender") == "M").cast("int")).alias("male"),
-        F.sum((F.col("gender") == "F").cast("int")).alias("female"),
+        F.count(F.when(F.col("gender") == "M", F.lit(1))).alias("male"),
+        F.count(F.when(F.col("gender") == "F", F.lit(1))).alias("female"),
     )
     return (
         chosen_tries(runs)

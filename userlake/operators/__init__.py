@@ -8,6 +8,7 @@ from userlake.operators.dashboard import (
     salary_histogram,
     salary_kpis,
     salary_kpis_formatted,
+    state_band_counts,
     state_stats,
     top_cities,
     user_count,
@@ -20,6 +21,7 @@ from userlake.operators.exports import (
     export_count_mismatches,
     export_health,
     export_key_date_drift,
+    export_location_stats,
     export_orphan_rows,
     export_run_gaps,
 )
@@ -31,6 +33,7 @@ from userlake.operators.quality import (
     duplicate_record_report,
     future_registrations,
     malformed_registration_times,
+    registration_lag_days,
     shared_emails,
 )
 from userlake.operators.responses import (

@@ -187,3 +187,16 @@ def state_stats(df: DataFrame) -> DataFrame:
         )
         .orderBy("estado")
     )
+
+
+def state_band_counts(df: DataFrame) -> DataFrame:
+    """Rows per (state code read from the city, salary band) pair that occurs;
+    NULL cities are dropped and cities without a code count under ``''``."""
+    return (
+        df.where(F.col("cidade").isNotNull())
+        .groupBy(
+            extract_state("cidade").alias("estado"), salary_band("salario").alias("faixa_salario")
+        )
+        .agg(F.count(F.lit(1)).alias("count"))
+        .orderBy("estado", "faixa_salario")
+    )

@@ -181,3 +181,23 @@ def export_key_date_drift(runs: DataFrame) -> DataFrame:
         )
         .orderBy("run_id")
     )
+
+
+def export_location_stats(users: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per location over the kept export rows of all tasks: rows and mean
+    age. Rows are reduced per (run, location) before the join with the chosen
+    tries."""
+    per_run = users.groupBy("run_id", "location").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("age").alias("age_sum"), F.count("age").alias("age_n")
+    )
+    return (
+        chosen_tries(runs)
+        .select("run_id")
+        .join(per_run, "run_id", "inner")
+        .groupBy("location")
+        .agg(
+            F.sum("users").alias("users"),
+            (F.sum("age_sum") / F.sum("age_n")).alias("avg_age"),
+        )
+        .orderBy("location")
+    )

@@ -132,3 +132,18 @@ def batch_load_summary(df: DataFrame) -> DataFrame:
         F.col("unparsable_times").cast("bigint").alias("unparsable_times"),
         "max_lag_days",
     ).orderBy("batch_id")
+
+
+def registration_lag_days(df: DataFrame) -> DataFrame:
+    """Rows per whole number of days from the parsed registration time to the
+    row's ``fetched_at`` (negative when registered after the fetch); rows
+    whose time does not parse are left out. Shows how late records reach the
+    feed."""
+    lag = whole_days_between(parse_registration_time("data_cadastro"), "fetched_at")
+    return (
+        df.select(lag.alias("lag_days"))
+        .groupBy("lag_days")
+        .agg(F.count("lag_days").alias("count"))
+        .where(F.col("count") > 0)
+        .orderBy("lag_days")
+    )

@@ -34,3 +34,7 @@ def run_export_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 def run_export_key_date_drift(spark: SparkSession, root: str) -> DataFrame:
     return ops.export_key_date_drift(export_runs(spark, root))
+
+
+def run_export_location_stats(spark: SparkSession, root: str) -> DataFrame:
+    return ops.export_location_stats(daily_users(spark, root), export_runs(spark, root))

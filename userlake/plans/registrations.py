@@ -134,3 +134,11 @@ def run_future_registrations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_cities_without_state(spark: SparkSession, root: str) -> DataFrame:
     return ops.cities_without_state(_records(spark, root))
+
+
+def run_state_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    return ops.state_band_counts(_records(spark, root))
+
+
+def run_registration_lag_days(spark: SparkSession, root: str) -> DataFrame:
+    return ops.registration_lag_days(_records(spark, root))

@@ -169,8 +169,10 @@ def write_daily_partitions(
     by construction pass ``known_nonempty`` to skip that check's extra job."""
     if not known_nonempty and df.isEmpty():
         raise ValueError("refusing an empty daily write")
+    # Cluster rows by day so each day is written by few tasks (few files),
+    # letting adaptive execution split a day that holds a large share of rows.
     (
-        csv_writer(df)
+        csv_writer(df.hint("rebalance", column))
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy(column)
@@ -198,22 +200,6 @@ def daily_partition_write(spark: SparkSession, root: str, out: str | None = None
     return back.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_EXPORT.fields])
 
 
-# Rows per output file of the daily export; a day with more rows is spread
-# over several files (and tasks).
-ROWS_PER_FILE = 1_000_000
-
-
-def _by_day(rows: DataFrame, n: int) -> DataFrame:
-    """Clusters generated rows by day before the write: one file per day, or
-    ``ceil(n / ROWS_PER_FILE)`` files for large days, instead of one file per
-    task in every day folder."""
-    files = max(1, -(-n // ROWS_PER_FILE))
-    if files == 1:
-        return rows.repartition("run_date")
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(files))
-    return rows.repartition(F.col("run_date"), spread)
-
-
 def export_day_folder(root: str, run_date: _dt.date) -> str:
     return f"{root.rstrip('/')}/run_date={run_date.isoformat()}"
 
@@ -236,7 +222,7 @@ def run_daily_export(
     Returns the folder path."""
     day = _as_date(run_date)
     rows = generate_export_days(spark, source, [day], n, seed=seed)
-    write_daily_partitions(_by_day(rows, n), root, known_nonempty=True)
+    write_daily_partitions(rows, root, known_nonempty=True)
     return export_day_folder(root, day)
 
 
@@ -288,7 +274,7 @@ def backfill_daily_exports(
         for i in range(0, len(todo), chunk_days):
             chunk = todo[i : i + chunk_days]
             rows = generate_export_days(spark, source, chunk, n, seed=seed, pools=pools)
-            write_daily_partitions(_by_day(rows, n), root, known_nonempty=True)
+            write_daily_partitions(rows, root, known_nonempty=True)
     finally:
         pools.release()
     return todo

@@ -132,3 +132,9 @@ def test_currency_text(spark):
         "R$ 7,458.57", "R$ -5.00", "R$ 1,234,567.50", "R$ 2.67", "R$ 0.00", None,
         "R$ " + f"{1000.005:,.2f}",
     ]
+
+
+def test_salary_band_with_its_own_missing_label(spark):
+    df = spark.createDataFrame([(None,), (float("nan"),), (2000.0,), (20000.0,)], "s double")
+    got = [r[0] for r in df.select(salary_band("s", missing="Sem salário")).collect()]
+    assert got == ["Sem salário", "Sem salário", "Baixo", "Muito Alto"]

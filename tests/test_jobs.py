@@ -14,6 +14,8 @@ from userlake.plans.jobs import (
     merge_into_silver,
     read_daily_partitions,
     run_daily_export,
+    run_etl,
+    write_daily_partition,
 )
 from userlake.schemas import DAILY_USER, DAILY_USERS, SILVER, USER_RECORDS
 from userlake.storage import partition_values
@@ -96,3 +98,13 @@ def test_backfill_resumes_without_losing_or_doubling_days(spark, scratch):
     fresh = os.path.join(scratch, "fresh")
     backfill_daily_exports(spark, src, fresh, "2024-01-01", "2024-01-08", 4, seed=2, chunk_days=8)
     assert_same_rows(read_daily_partitions(spark, fresh, schema).collect(), back.collect())
+
+
+def test_run_etl_and_single_day_partition(spark, scratch):
+    records = _records(spark)
+    assert run_etl(records, scratch) == records.count()
+    assert spark.read.schema(SILVER).parquet(os.path.join(scratch, "silver")).count() == records.count()
+    day_rows = spark.createDataFrame([("a",), ("b",)], "name string")
+    path = write_daily_partition(day_rows, os.path.join(scratch, "days"), "2025-01-02")
+    assert path.endswith("run_date=2025-01-02")
+    assert spark.read.option("header", True).csv(path).count() == 2

@@ -27,13 +27,18 @@ def salary_band(
     salario: Column | str,
     bounds: Sequence[float] = BAND_BOUNDS,
     labels: Sequence[str] = BAND_LABELS,
+    *,
+    missing: str | None = None,
 ) -> Column:
     """Band of a salary with inclusive upper bounds. Values above the last
-    bound, NULL and NaN fall in the last band."""
+    bound fall in the last band; so do NULL and NaN salaries, unless
+    ``missing`` names a label of their own for them."""
     if len(labels) != len(bounds) + 1:
         raise ValueError("labels must have one more entry than bounds")
     s = _col(salario)
     expr = None
+    if missing is not None:
+        expr = F.when(s.isNull() | F.isnan(s), F.lit(missing))
     for bound, label in zip(bounds, labels):
         cond = s <= F.lit(float(bound))
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)

@@ -44,6 +44,17 @@ def load_silver(df: DataFrame, location: str, *, as_of=DEFAULT_AS_OF, format: st
     return rows
 
 
+def run_etl(
+    source: DataFrame, root: str, *, as_of=DEFAULT_AS_OF, stage: str = "silver", format: str = "parquet"
+) -> int:
+    """Enriches ``source`` (raw registration rows from any reader: the table,
+    payload files, parsed responses or a generator) and replaces
+    ``<root>/<stage>``. Returns the rows written; errors propagate."""
+    from userlake.sinks.stage import stage_path
+
+    return load_silver(source, stage_path(root, stage), as_of=as_of, format=format)
+
+
 def registration_etl(
     spark: SparkSession, root: str, out: str | None = None, *, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
@@ -200,6 +211,14 @@ def daily_partition_write(spark: SparkSession, root: str, out: str | None = None
     return back.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_EXPORT.fields])
 
 
+def write_daily_partition(df: DataFrame, root: str, run_date) -> str:
+    """Stores ``df`` as the CSV folder of ``run_date`` under ``root``,
+    replacing only that day; returns the folder path."""
+    day = _as_date(run_date)
+    write_daily_partitions(df.withColumn("run_date", F.lit(day.isoformat()).cast("date")), root)
+    return export_day_folder(root, day)
+
+
 def export_day_folder(root: str, run_date: _dt.date) -> str:
     return f"{root.rstrip('/')}/run_date={run_date.isoformat()}"
 

@@ -1,7 +1,7 @@
 """Inputs: declared-schema table readers, payload files and generators."""
 
 from userlake.sources.generate import generate_daily_users, generate_registrations
-from userlake.sources.payloads import read_registration_files
+from userlake.sources.payloads import read_registration_files, read_registrations
 from userlake.sources.tables import (
     api_responses,
     daily_users,
@@ -19,6 +19,7 @@ __all__ = [
     "generate_registrations",
     "load_table",
     "read_registration_files",
+    "read_registrations",
     "table_path",
     "user_records",
 ]

@@ -30,8 +30,22 @@ def user_records(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "user_records")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads a scan with fewer splits than the session's parallelism over
+    that many partitions (round robin), so that heavy per-row work uses every
+    core. Tables stored as many files, as on a cluster, are returned as they
+    are, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def api_responses(spark: SparkSession, root: str) -> DataFrame:
-    return load_table(spark, root, "api_responses")
+    """Saved API responses. Each row carries a whole JSON body (up to about a
+    thousand users), so parsing dominates; a table in few files is spread
+    over the cores before it is parsed."""
+    return spread_small_input(load_table(spark, root, "api_responses"))
 
 
 def export_runs(spark: SparkSession, root: str) -> DataFrame:

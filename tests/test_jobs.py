@@ -22,6 +22,8 @@ from userlake.storage import partition_values
 
 
 def _records(spark):
+    # Invented records: eight users delivered in six batches, plus a row
+    # without an id and one exact repeat.
     t = dt.datetime(2024, 6, 1)
     rows = []
     for batch in range(1, 7):

@@ -1,5 +1,5 @@
-"""Streaming jobs: files land in several rounds, the query is restarted from
-its checkpoint after each round, and the final result equals the batch
+"""Streaming jobs: files land in several waves, the query is restarted from
+its checkpoint after each wave, and the final result equals the batch
 query over everything that landed."""
 
 import datetime as dt
@@ -15,6 +15,8 @@ from userlake.streaming import jobs as sj
 
 
 def _records(spark):
+    # Invented records: six users in four batches, with NULL cities, a NaN
+    # salary, an offset time, an unreadable time and a row without an id.
     t = dt.datetime(2024, 6, 1)
     rows = []
     for batch in range(1, 5):
@@ -46,8 +48,8 @@ def landed(spark, scratch):
     return records, root, land
 
 
-def _run_rounds(spark, root, land, start, rounds):
-    for batches in rounds:
+def _run_waves(spark, root, land, start, waves):
+    for batches in waves:
         land(*batches)
         for q in start():
             q.awaitTermination()
@@ -61,7 +63,7 @@ def test_append_to_silver_survives_restarts(spark, scratch, landed):
         src = sj.read_table_stream(spark, root, "user_records")
         return [sj.start_registration_stream_to_silver(src, out, out + "_ck")]
 
-    _run_rounds(spark, root, land, start, [(4,), (2, 3), (1,)])
+    _run_waves(spark, root, land, start, [(4,), (2, 3), (1,)])
     for q in start():
         q.awaitTermination()
     assert_same_rows(spark.read.parquet(out).collect(), ops.enrich_registrations(records).collect())
@@ -76,7 +78,7 @@ def test_aggregates_survive_restarts(spark, scratch, landed, kind):
     def start():
         return [starter(sj.read_table_stream(spark, root, "user_records"), out, out + "_ck")]
 
-    _run_rounds(spark, root, land, start, [(3,), (1,), (4, 2)])
+    _run_waves(spark, root, land, start, [(3,), (1,), (4, 2)])
     got = spark.read.parquet(out).collect()
     want = {
         "city": ops.city_counts(records),
@@ -93,7 +95,7 @@ def test_upsert_keeps_newest_version_whatever_the_order(spark, scratch, landed):
     def start():
         return sj.start_silver_upsert(sj.read_table_stream(spark, root, "user_records"), base)
 
-    _run_rounds(spark, root, land, start, [(1,), (4,), (2, 3)])
+    _run_waves(spark, root, land, start, [(1,), (4,), (2, 3)])
     land(4, tag="replay")
     for q in start():
         q.awaitTermination()

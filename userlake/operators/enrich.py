@@ -19,7 +19,7 @@ from userlake.functions import (
     utc_date,
 )
 
-# The reference day of the reports: tenure is counted up to this date.
+# The reporting day: tenure is counted up to this date unless another is given.
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 
 

@@ -104,14 +104,16 @@ def merge_into_silver(
     A stored version is replaced only by a row with a later ``fetched_at``
     (then a larger ``batch_id``), so the result does not depend on the order
     batches arrive in and merging the same rows again changes nothing. Rows
-    with a NULL id are not merged (see :func:`silver_upsert_latest`). The
-    merged table is checkpointed to the shared folder before it replaces
-    silver, cutting the plan's dependence on the files being replaced.
+    with a NULL id are not merged (see :func:`silver_upsert_latest`). When
+    silver already exists, the merged table is checkpointed to the shared
+    folder before it replaces silver, cutting the plan's dependence on the
+    files being replaced; a first merge writes directly.
     """
     incoming = ops.enrich_registrations(batch.where(F.col("id").isNotNull()), as_of=as_of)
-    if path_exists(spark, location):
-        incoming = spark.read.schema(SILVER).parquet(location).unionByName(incoming)
-    merged = latest_per_id(incoming).checkpoint(eager=True)
+    if not path_exists(spark, location):
+        return write_stage(latest_per_id(incoming), location)
+    stored = spark.read.schema(SILVER).parquet(location)
+    merged = latest_per_id(stored.unionByName(incoming)).checkpoint(eager=True)
     return write_stage(merged, location)
 
 

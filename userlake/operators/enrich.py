@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from userlake.functions import (
     extract_state,
@@ -16,7 +15,6 @@ from userlake.functions import (
     registration_month,
     salary_band,
     tenure_days,
-    utc_date,
 )
 
 # The reporting day: tenure is counted up to this date unless another is given.
@@ -67,8 +65,3 @@ def registration_details(df: DataFrame) -> DataFrame:
             "data_cadastro": parse_registration_time("data_cadastro"),
         }
     ).select(*df.columns, "mes_cadastro")
-
-
-def with_utc_day(df: DataFrame, ts: str = "data_cadastro") -> DataFrame:
-    """Adds ``_day``, the UTC calendar date of ``ts``."""
-    return df.withColumn("_day", utc_date(ts))

@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from userlake import operators as ops
 from userlake.operators.enrich import DEFAULT_AS_OF
@@ -21,7 +22,7 @@ from userlake.operators.latest import latest_per_id, null_id_rows
 from userlake.schemas import DAILY_EXPORT, DAILY_USER, SILVER
 from userlake.sinks.catalog import register_table
 from userlake.sinks.csv import csv_reader, csv_writer
-from userlake.sinks.stage import append_stage, write_stage
+from userlake.sinks.stage import append_stage, stage_path, write_stage
 from userlake.sources.generate import daily_user_pools, generate_export_days
 from userlake.sources.tables import api_responses, daily_users, export_runs, user_records
 from userlake.storage import fresh_path, partition_values, path_exists
@@ -50,8 +51,6 @@ def run_etl(
     """Enriches ``source`` (raw registration rows from any reader: the table,
     payload files, parsed responses or a generator) and replaces
     ``<root>/<stage>``. Returns the rows written; errors propagate."""
-    from userlake.sinks.stage import stage_path
-
     return load_silver(source, stage_path(root, stage), as_of=as_of, format=format)
 
 
@@ -193,14 +192,11 @@ def write_daily_partitions(
     )
 
 
-def read_daily_partitions(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Reads ``<root>/run_date=*`` folders back; ``run_date`` comes from the
-    folder name."""
-    body = [f for f in schema.fields if f.name != "run_date"]
-    from pyspark.sql.types import StructType
-
-    df = csv_reader(spark, StructType(body)).option("basePath", root).csv(root)
-    return df
+def read_daily_partitions(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Reads ``<root>/run_date=*`` folders back with the columns of
+    ``schema``; ``run_date`` comes from the folder names."""
+    body = StructType([f for f in schema.fields if f.name != "run_date"])
+    return csv_reader(spark, body).option("basePath", root).csv(root)
 
 
 def daily_partition_write(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -315,8 +311,6 @@ def daily_export_backfill(
     range, the number of rows stored in its folder."""
     location = _out(spark, out, "daily-backfill")
     backfill_daily_exports(spark, daily_users(spark, root), location, first, last, n, seed=seed)
-    from pyspark.sql.types import DateType, StructField, StructType
-
     schema = StructType(list(DAILY_USER.fields) + [StructField("run_date", DateType())])
     back = read_daily_partitions(spark, location, schema)
     a, b = _as_date(first).isoformat(), _as_date(last).isoformat()

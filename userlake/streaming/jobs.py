@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from userlake import operators as ops
-from userlake.functions import registration_month, usable_salary
+from userlake.functions import registration_month
 from userlake.operators.enrich import DEFAULT_AS_OF
 from userlake.operators.exports import chosen_tries
 from userlake.operators.responses import classify_responses, explode_users

@@ -8,12 +8,14 @@ where it left off.
   Parquet file sink, whose commit log makes each micro-batch visible exactly
   once: a batch replayed after a crash is not written twice.
 * Aggregating jobs keep their groups in Spark's state store (one entry per
-  city, month, user id, or a single entry for the salary figures) and
-  rewrite the whole result table from the state at every micro-batch. The
-  state is the source of truth: a rewrite interrupted by a crash is redone
-  from the same state version on restart. No watermark is set, because late
-  rows must still count; the state grows with the number of groups, not with
-  the rows.
+  city or month, or a single entry for the salary figures) and rewrite their
+  small result table from the state at every micro-batch. The state is the
+  source of truth: a rewrite interrupted by a crash is redone from the same
+  state version on restart. No watermark is set, because late rows must
+  still count; the state grows with the number of groups, not with the rows.
+* The upsert by id is merged on read: each micro-batch stores only its own
+  latest versions, as an idempotent per-batch partition, and reading takes
+  the latest version per id across them.
 
 The ``run_*``-style functions taking ``(spark, root)`` process everything
 available (``availableNow``) and return the result table read back; the
@@ -30,8 +32,9 @@ from userlake import operators as ops
 from userlake.functions import registration_month
 from userlake.operators.enrich import DEFAULT_AS_OF
 from userlake.operators.exports import chosen_tries
+from userlake.operators.latest import latest_per_id
 from userlake.operators.responses import classify_responses, explode_users
-from userlake.schemas import DAILY_EXPORT, TABLES
+from userlake.schemas import DAILY_EXPORT, SILVER, TABLES
 from userlake.sources.tables import export_runs, table_path
 from userlake.storage import fresh_path, is_directory
 
@@ -218,33 +221,51 @@ def streaming_salary_kpis(spark: SparkSession, root: str, out: str | None = None
 def start_silver_upsert(
     source: DataFrame, base: str, *, as_of=DEFAULT_AS_OF, trigger=AVAILABLE_NOW
 ) -> list[StreamingQuery]:
-    """Merges arriving records into ``<base>/silver`` by id and appends rows
-    with a NULL id to ``<base>/quarantine``.
-
-    The state store holds each id's greatest version by (``fetched_at``,
-    ``batch_id``), so arrival order and replays do not matter; silver is
-    rewritten from the state at each micro-batch.
+    """Merges arriving records into ``<base>/silver`` by id (merge on read)
+    and appends rows with a NULL id to ``<base>/quarantine``.
+
+    Each micro-batch keeps, per id, its greatest version by (``fetched_at``,
+    ``batch_id``), enriches it and stores it as the batch's own partition
+    ``batch=<micro-batch id>``, replaced as a whole, so a replayed micro-batch
+    rewrites the same rows and a write costs only the rows that arrived.
+    :func:`read_upserted_silver` takes the greatest version per id across the
+    partitions, so arrival order does not matter. No state store is needed.
     """
-    columns = source.columns
-    rest = [c for c in columns if c not in ("id", "fetched_at", "batch_id")]
-    latest = (
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = ops.enrich_registrations(latest_per_id(batch), as_of=as_of)
+        (
+            rows.withColumn("batch", F.lit(batch_id))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .partitionBy("batch")
+            .parquet(f"{base}/silver")
+        )
+
+    merged = (
         source.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max(F.struct("fetched_at", "batch_id", *rest)).alias("_v"))
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{base}/_checkpoint_silver")
+        .queryName("silver_upsert")
+        .trigger(**trigger)
+        .start()
     )
-
-    def to_silver(batch: DataFrame) -> DataFrame:
-        rows = batch.select(*[F.col("id") if c == "id" else F.col(f"_v.{c}").alias(c) for c in columns])
-        return ops.enrich_registrations(rows, as_of=as_of)
-
     nulls = source.where(F.col("id").isNull())
     return [
-        _complete(latest, f"{base}/silver", f"{base}/_checkpoint_silver", trigger, "silver_upsert", to_silver),
+        merged,
         _append(nulls, f"{base}/quarantine", f"{base}/_checkpoint_quarantine", trigger, "silver_upsert_nulls"),
     ]
 
 
+def read_upserted_silver(spark: SparkSession, base: str) -> DataFrame:
+    """Silver as written by :func:`start_silver_upsert`: one row per id, its
+    latest version across all micro-batches (a partial aggregation, so a
+    frequently updated id is reduced inside each task)."""
+    stored = spark.read.schema(SILVER).parquet(f"{base}/silver")
+    return latest_per_id(stored).select(*SILVER.fieldNames())
+
+
 def streaming_silver_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     base = _paths(spark, out, "stream-upsert")
     _finish(*start_silver_upsert(read_table_stream(spark, root, "user_records"), base))
-    return spark.read.parquet(f"{base}/silver")
+    return read_upserted_silver(spark, base)

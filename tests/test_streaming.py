@@ -101,6 +101,9 @@ def test_upsert_keeps_newest_version_whatever_the_order(spark, scratch, landed):
         q.awaitTermination()
     want = ops.enrich_registrations(ops.latest_per_id(records)).collect()
     assert_same_rows(sj.read_upserted_silver(spark, base).collect(), want)
+    compacted = os.path.join(scratch, "compacted")
+    assert sj.compact_upserted_silver(spark, base, compacted) == len(want)
+    assert_same_rows(spark.read.parquet(compacted).collect(), want)
     # Batch 4 was delivered twice, so its NULL-id row is quarantined per delivery.
     assert spark.read.parquet(f"{base}/quarantine").count() == 2
 

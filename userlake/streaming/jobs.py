@@ -35,6 +35,7 @@ from userlake.operators.exports import chosen_tries
 from userlake.operators.latest import latest_per_id
 from userlake.operators.responses import classify_responses, explode_users
 from userlake.schemas import DAILY_EXPORT, SILVER, TABLES
+from userlake.sinks.stage import write_stage
 from userlake.sources.tables import export_runs, table_path
 from userlake.storage import fresh_path, is_directory
 
@@ -265,6 +266,14 @@ def read_upserted_silver(spark: SparkSession, base: str) -> DataFrame:
     return latest_per_id(stored).select(*SILVER.fieldNames())
 
 
+def compact_upserted_silver(spark: SparkSession, base: str, target: str) -> int:
+    """Writes the merged view of ``<base>/silver`` to ``target`` as a plain
+    silver table (one row per id), bounding the read cost of a long-running
+    upsert; point readers at ``target`` and start new micro-batches against a
+    fresh base. Returns the rows written; nothing is deleted."""
+    return write_stage(read_upserted_silver(spark, base), target)
+
+
 def streaming_silver_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     base = _paths(spark, out, "stream-upsert")
     _finish(*start_silver_upsert(read_table_stream(spark, root, "user_records"), base))

@@ -85,3 +85,27 @@ def test_heavy_cities(records):
             assert city not in got
     for city, c in got.items():
         assert abs(c - counts[city]) <= 0.01 * n
+
+
+def test_batch_lag_percentiles_match_brute_force(records):
+    from userlake.functions import parse_registration_time, whole_days_between
+    lags = {}
+    rows = records.select(
+        "batch_id", whole_days_between(parse_registration_time("data_cadastro"), "fetched_at").alias("lag")
+    ).collect()
+    for r in rows:
+        lags.setdefault(r.batch_id, [])
+        if r.lag is not None:
+            lags[r.batch_id].append(r.lag)
+    got = {r.batch_id: r for r in ops.batch_lag_percentiles(records).collect()}
+    assert set(got) == set(lags)
+    for b, vals in lags.items():
+        vals.sort()
+        row = got[b]
+        assert row.rows == len(vals)
+        if not vals:
+            assert row.median_lag_days is None
+            continue
+        tol = 0 if len(vals) < 100 else 0.01 * len(vals)
+        assert _rank_ok(vals, 0.5, row.median_lag_days, tol), b
+        assert _rank_ok(vals, 0.9, row.p90_lag_days, tol), b

@@ -27,6 +27,7 @@ from userlake.operators.exports import (
 )
 from userlake.operators.latest import latest_city_stats, latest_per_id
 from userlake.operators.quality import (
+    batch_lag_percentiles,
     batch_load_summary,
     changed_records,
     cities_without_state,
@@ -53,6 +54,7 @@ from userlake.operators.trends import (
     daily_registrations,
     monthly_band_counts,
     monthly_salary_trend,
+    monthly_state_counts,
     tenure_by_band,
     top_cities_by_month,
 )

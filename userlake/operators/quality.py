@@ -147,3 +147,26 @@ def registration_lag_days(df: DataFrame) -> DataFrame:
         .where(F.col("count") > 0)
         .orderBy("lag_days")
     )
+
+
+def batch_lag_percentiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per ``batch_id``: rows with a readable time, and the median and 90th
+    percentile of whole days from registration to fetch (rank error at most
+    ``n / accuracy``, exact for small batches). Batches whose records arrive
+    late stand out."""
+    lag = whole_days_between(parse_registration_time("data_cadastro"), "fetched_at")
+    return (
+        df.select("batch_id", lag.alias("lag_days"))
+        .groupBy("batch_id")
+        .agg(
+            F.count("lag_days").alias("rows"),
+            F.percentile_approx("lag_days", [0.5, 0.9], accuracy).alias("q"),
+        )
+        .select(
+            "batch_id",
+            "rows",
+            F.col("q")[0].alias("median_lag_days"),
+            F.col("q")[1].alias("p90_lag_days"),
+        )
+        .orderBy("batch_id")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlake.functions import (
+    extract_state,
     parse_registration_time,
     registration_date_parts,
     registration_month,
@@ -110,3 +111,17 @@ def top_cities_by_month(df: DataFrame, k: int = 3) -> DataFrame:
         .where(F.col("rank") <= k)
         .select(_MONTH, "rank", "cidade", "count")
     )
+
+
+def monthly_state_counts(df: DataFrame) -> DataFrame:
+    """Rows per (``yyyy-MM`` month, state code read from the city) pair, for
+    rows with a readable time and a city; cities without a code count under
+    ``''``."""
+    return (
+        df.where(F.col("cidade").isNotNull())
+        .select(registration_month("data_cadastro").alias(_MONTH), extract_state("cidade").alias("estado"))
+        .groupBy(_MONTH, "estado")
+        .agg(F.count(_MONTH).alias("count"))
+        .where(F.col("count") > 0)
+        .orderBy(_MONTH, "estado")
+    )

@@ -142,3 +142,11 @@ def run_state_band_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_registration_lag_days(spark: SparkSession, root: str) -> DataFrame:
     return ops.registration_lag_days(_records(spark, root))
+
+
+def run_monthly_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    return ops.monthly_state_counts(_records(spark, root))
+
+
+def run_batch_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return ops.batch_lag_percentiles(_records(spark, root))

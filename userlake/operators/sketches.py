@@ -1,10 +1,12 @@
 """Approximate statistics with bounded memory per group.
 
 Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) and
-distinct counts use HyperLogLog++ (``approx_count_distinct``). Both are
-mergeable aggregates: each input task builds a small summary, only the
-summaries are shuffled, and a group holding a third of all rows costs no more
-than any other.
+distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``),
+which are exact for small groups and keep one compact binary buffer per
+group. Both are mergeable aggregates: each input task builds a small summary,
+only the summaries are shuffled, and a group holding a third of all rows costs
+no more than any other. HLL sketches can also be stored and merged later
+(``hll_union_agg``) to count distinct values incrementally.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from userlake.operators.dashboard import city_counts
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 # percentile_approx guarantees a rank error of at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ estimate (about 16K registers).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^15 registers, a relative
+# standard error of about 0.6 %, 16 KB per sketch.
+HLL_LG_K = 15
 
 
 def approx_salary_deciles(df: DataFrame, quantiles=DECILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -55,14 +58,17 @@ def approx_city_salary_quantiles(df: DataFrame, accuracy: int = QUANTILE_ACCURAC
     )
 
 
-def approx_distinct_emails(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(col: F.Column | str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Aggregate: estimated number of distinct non-NULL values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_distinct_emails(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated number of distinct case-folded e-mail addresses."""
-    return df.agg(
-        F.approx_count_distinct(email_key("email"), rsd).alias("distinct_emails")
-    )
+    return df.agg(distinct_estimate(email_key("email"), lg_k).alias("distinct_emails"))
 
 
-def approx_distinct_emails_by_month(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_emails_by_month(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct case-folded addresses per registration month.
 
     Rows are grouped by month first; a month is kept when it has a row with
@@ -75,7 +81,7 @@ def approx_distinct_emails_by_month(df: DataFrame, rsd: float = DISTINCT_RSD) ->
         )
         .groupBy("mes_cadastro")
         .agg(
-            F.approx_count_distinct(k, rsd).alias("distinct_emails"),
+            distinct_estimate(k, lg_k).alias("distinct_emails"),
             F.count(F.when(k.isNotNull(), F.col("mes_cadastro"))).alias("_rows"),
         )
         .where(F.col("_rows") > 0)

@@ -1,6 +1,8 @@
-WITH g AS (
-  SELECT response_id, body FROM api_responses
-  WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+WITH v AS (
+  SELECT response_id, status, CASE WHEN json_valid(body) THEN body END AS body FROM api_responses
+), g AS (
+  SELECT response_id, body FROM v
+  WHERE status = 200 AND body IS NOT NULL AND json_type(body) = 'ARRAY'
 ), i AS (
   SELECT response_id, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS k FROM g
 ), e AS (

@@ -1,6 +1,7 @@
-WITH a AS (
-  SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS is_array
-  FROM api_responses
+WITH v AS (
+  SELECT requested_at, status, n_requested, CASE WHEN json_valid(body) THEN body END AS body FROM api_responses
+), a AS (
+  SELECT *, coalesce(body IS NOT NULL AND json_type(body) = 'ARRAY', false) AS is_array FROM v
 ), c AS (
   SELECT CAST(timezone('UTC', requested_at) AS DATE) AS request_date, status, n_requested,
     status = 200 AND is_array AS good,

@@ -32,9 +32,11 @@ from userlake.operators.quality import (
     changed_records,
     cities_without_state,
     duplicate_record_report,
+    email_domain_counts,
     future_registrations,
     malformed_registration_times,
     registration_lag_days,
+    repeat_delivery_rate_by_day,
     shared_emails,
 )
 from userlake.operators.responses import (

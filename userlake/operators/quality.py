@@ -19,6 +19,7 @@ from userlake.functions import (
     is_malformed_time,
     parse_registration_time,
     tenure_days,
+    utc_date,
     whole_days_between,
 )
 from userlake.operators.enrich import DEFAULT_AS_OF
@@ -170,3 +171,37 @@ def batch_lag_percentiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
         )
         .orderBy("batch_id")
     )
+
+
+def email_domain_counts(df: DataFrame) -> DataFrame:
+    """Per e-mail domain (the text after the single ``@``, lower-cased, not
+    trimmed): rows and distinct non-NULL ids. Addresses without exactly one
+    ``@`` are left out. A domain with many sign-ups stands out."""
+    domain = F.lower(F.substring_index("email", "@", -1))
+    one_at = F.length("email") - F.length(F.regexp_replace("email", "@", "")) == 1
+    per_id = (
+        df.where(one_at)
+        .groupBy(domain.alias("domain"), "id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_id.groupBy("domain")
+        .agg(F.sum("n").alias("rows"), F.count("id").alias("users"))
+        .orderBy(F.col("rows").desc(), "domain")
+    )
+
+
+def repeat_delivery_rate_by_day(df: DataFrame) -> DataFrame:
+    """Per UTC day of ``fetched_at``: rows, repeated rows (rows minus distinct
+    rows, all eight columns) and their share, to watch the feed's duplicate
+    rate."""
+    distinct_rows = df.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_day = distinct_rows.groupBy(utc_date("fetched_at").alias("fetch_date")).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    return per_day.select(
+        "fetch_date",
+        "rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        ((F.col("rows") - F.col("distinct_rows")) / F.col("rows")).alias("repeat_rate"),
+    ).orderBy("fetch_date")

@@ -150,3 +150,11 @@ def run_monthly_state_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_batch_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.batch_lag_percentiles(_records(spark, root))
+
+
+def run_email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    return ops.email_domain_counts(_records(spark, root))
+
+
+def run_repeat_delivery_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return ops.repeat_delivery_rate_by_day(_records(spark, root))

@@ -167,3 +167,16 @@ def test_registration_details(edge):
     assert out.columns == edge.columns + ["mes_cadastro"]
     months = sorted((r.mes_cadastro or "") for r in out.collect())
     assert months == ["", "", "2023-12", "2024-01", "2024-02", "2024-02", "2024-12", "2025-01"]
+
+
+def test_city_text_variants(spark):
+    import unicodedata
+
+    nfd = unicodedata.normalize("NFD", "São Paulo/SP")
+    rows = [(i, "n", "e", c, 1.0, "2024", 1, FETCHED) for i, c in enumerate(
+        ["São Paulo/SP", "São Paulo/SP", nfd, " sao  paulo / SP", "Sao Paulo - SP", "Recife/PE", "Natal", None])]
+    df = spark.createDataFrame(rows, USER_RECORDS)
+    got = [(r.city_key, r.texts, r.rows) for r in ops.city_text_variants(df).collect()]
+    assert got == [("sao paulo/sp", 4, 5)]
+    variants = ops.city_text_variants(df).collect()[0].variants
+    assert set(variants) == {"São Paulo/SP", nfd, " sao  paulo / SP", "Sao Paulo - SP"}

@@ -9,6 +9,7 @@ from userlake.functions.salary import (
     usable_salary,
 )
 from userlake.functions.text import (
+    city_key,
     email_key,
     extract_state,
     normalize_email,
@@ -32,6 +33,7 @@ __all__ = [
     "BAND_LABELS",
     "TIME_TEXT_PATTERN",
     "canonical_time_text",
+    "city_key",
     "email_key",
     "extract_state",
     "format_currency",

@@ -33,3 +33,19 @@ def extract_state(cidade: Column | str) -> Column:
     """The state code ending a ``City/UF`` text, ``''`` when there is none,
     NULL when the city is NULL. Codes are not checked against real states."""
     return F.regexp_extract(_col(cidade), STATE_SUFFIX_PATTERN, 1)
+
+
+# Precomposed accented letters of Portuguese and their plain forms, in order.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ"
+PLAIN = "aaaaaeeeeiiiiooooouuuucAAAAAEEEEIIIIOOOOOUUUUC"
+
+
+def city_key(cidade: Column | str) -> Column:
+    """A loose identity of a city text: combining marks (decomposed accents)
+    removed, precomposed accents replaced, lower-cased, runs of spaces
+    collapsed and trimmed, and ``' / '`` or ``' - '`` before a state code
+    written as ``'/'``."""
+    c = F.regexp_replace(_col(cidade), r"\p{M}", "")
+    c = F.lower(F.translate(c, ACCENTED, PLAIN))
+    c = F.trim(F.regexp_replace(c, r"\s+", " "))
+    return F.regexp_replace(c, r"\s*[/-]\s*([a-z]{2})$", "/$1")

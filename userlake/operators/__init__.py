@@ -31,6 +31,7 @@ from userlake.operators.quality import (
     batch_load_summary,
     changed_records,
     cities_without_state,
+    city_text_variants,
     duplicate_record_report,
     email_domain_counts,
     future_registrations,

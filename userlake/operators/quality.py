@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from userlake.functions import (
+    city_key,
     email_key,
     extract_state,
     is_malformed_time,
@@ -205,3 +206,26 @@ def repeat_delivery_rate_by_day(df: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         ((F.col("rows") - F.col("distinct_rows")) / F.col("rows")).alias("repeat_rate"),
     ).orderBy("fetch_date")
+
+
+def city_text_variants(df: DataFrame) -> DataFrame:
+    """Groups of two or more distinct city texts with the same loose identity
+    (:func:`userlake.functions.text.city_key`): ``city_key``, the sorted
+    ``variants``, their number and the rows they hold. Texts are first
+    reduced to one row each, so a group collects its distinct texts only."""
+    texts = (
+        df.where(F.col("cidade").isNotNull())
+        .groupBy("cidade")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("city_key", city_key("cidade"))
+    )
+    return (
+        texts.groupBy("city_key")
+        .agg(
+            F.sort_array(F.collect_list("cidade")).alias("variants"),
+            F.count(F.lit(1)).alias("texts"),
+            F.sum("n").alias("rows"),
+        )
+        .where(F.col("texts") >= 2)
+        .orderBy(F.col("rows").desc(), "city_key")
+    )

@@ -158,3 +158,7 @@ def run_email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_repeat_delivery_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ops.repeat_delivery_rate_by_day(_records(spark, root))
+
+
+def run_city_text_variants(spark: SparkSession, root: str) -> DataFrame:
+    return ops.city_text_variants(_records(spark, root))

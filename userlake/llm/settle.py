@@ -1,0 +1,17 @@
+"""Cutting lineage with tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from userlake.storage import fresh_path
+
+
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder under ``spark.checkpoint.dir`` and reads it
+    back. Later steps don't recompute it, and lost executors take nothing of
+    it with them. The rows come back with no known partitioning, so that
+    adaptive execution may split a hot key of a later join."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,6 +21,8 @@ from userlake.llm.words import hash_words
 
 WIDTHS = (1, 2, 3)
 PREFIXES = (4, 6)
+#: No text with a lower score is rejected, whatever the calibration rows say.
+LEAST_THRESHOLD = 0.3
 _PAD = max(WIDTHS)
 _SPAN = 1 << 16
 
@@ -46,7 +48,7 @@ class ToxicityModel:
             found = np.concatenate([_pool(vectors, starts, f)[0] for f in self.filters], axis=1)
             np.maximum.at(best, owners, found)
         hidden = np.maximum(best + self.biases, 0)
-        return 1 / (1 + np.exp(-(hidden @ self.output + self.offset).astype(np.float64)))
+        return np.round(1 / (1 + np.exp(-(hidden @ self.output + self.offset).astype(np.float64))), 6)
 
 
 def _spans(texts: Sequence[str | None], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -100,7 +102,7 @@ def _pool(vectors: np.ndarray, starts: np.ndarray, weights: np.ndarray, where: b
 
 
 def train(
-    texts: Sequence[str | None], labels: Sequence[int], *, buckets: int = 1 << 18, size: int = 16, filters: int = 12, steps: int = 600, seed: int = 7
+    texts: Sequence[str | None], labels: Sequence[int], *, buckets: int = 1 << 18, size: int = 16, filters: int = 12, steps: int = 400, seed: int = 7
 ) -> ToxicityModel:
     """Fits the classifier by stochastic gradient descent with step sizes that
     shrink with each weight's past gradients. Labels are 0 or 1. A step takes 32
@@ -162,7 +164,7 @@ def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     hits = np.cumsum(labels[order])
     best = int((1.25 * hits / (np.arange(1, len(hits) + 1) + 0.25 * hits[-1])).argmax())
     ordered = scores[order]
-    return float((ordered[best] + (ordered[best + 1] if best + 1 < len(ordered) else 0)) / 2)
+    return max(LEAST_THRESHOLD, float((ordered[best] + (ordered[best + 1] if best + 1 < len(ordered) else 0)) / 2))
 
 
 def fit(labelled: DataFrame, *, sample: int = 8_000, calibration: float = 0.25) -> ToxicityModel | None:

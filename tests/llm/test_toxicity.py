@@ -20,7 +20,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(2)
     rows = [(i, made_up(rng, i % 5 == 0), "en" if i % 2 else None, int(i % 5 == 0)) for i in range(900)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
-    model = fit(labelled)
+    model = fit(labelled, labelled)
     tests = [(i, made_up(rng, i % 2), "en", "clash") for i in range(200)]
     tests += [(200, None, None, ""), (201, "", "en", ""), (202, "w1 " * 200_000, "en", ""), (203, "w1 " * 200_000 + " ".join(BAD), "en", "")]
     got = {r.doc_id: r for r in score_toxicity(spark.createDataFrame(tests, "doc_id long, text string, lang string, score string"), model).collect()}
@@ -30,7 +30,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 def test_without_labels_nothing_is_rejected(spark):
     empty = spark.createDataFrame([(1, "a", "en", None)], "doc_id long, text string, lang string, toxic int")
-    assert fit(empty) is None
+    assert fit(empty, empty) is None
     row = score_toxicity(empty, None).first()
     assert row.score == 0 and not row.rejected
 

@@ -26,10 +26,8 @@ def held_out(doc_id: F.Column) -> F.Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | None:
-    """A classifier fitted to the labels outside the held-out quarter. A document
-    labelled more than once is toxic if any label says so."""
-    known = labels.where("toxic IS NOT NULL").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.fit(docs.select("doc_id", "text", "lang").join(known, "doc_id"))
+    """A classifier fitted to the labels outside the held-out quarter."""
+    return toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

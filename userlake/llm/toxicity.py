@@ -167,22 +167,29 @@ def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return max(LEAST_THRESHOLD, float((ordered[best] + (ordered[best + 1] if best + 1 < len(ordered) else 0)) / 2))
 
 
-def fit(labelled: DataFrame, *, sample: int = 8_000, calibration: float = 0.25) -> ToxicityModel | None:
-    """Trains on at most ``sample`` rows of ``labelled`` (``doc_id``, ``text``,
-    ``lang``, ``toxic``), the first by a hash of ``doc_id``.
+def fit(docs: DataFrame, labels: DataFrame, *, sample: int = 8_000, calibration: float = 0.25) -> ToxicityModel | None:
+    """Trains on the texts of ``docs`` (``doc_id``, ``text``, ``lang``) with a label in
+    ``labels`` (``doc_id``, ``toxic``), at most ``sample`` of them, the first by a hash of
+    ``doc_id``.
 
     A part of them, ``calibration``, sets the thresholds instead: one for each
     language with at least 20 of its rows of either label, one for all others. With
-    fewer rows altogether the threshold is 0.5.
-    Rows without a label don't count. Without rows of both labels there is no
-    model: None."""
+    fewer rows altogether the threshold is 0.5. A document labelled more than once is
+    toxic if any label says so; of several texts under one ``doc_id`` one counts. Rows
+    without a label don't count. Without rows of both labels there is no model: None."""
+    chosen = (
+        labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    )
     rows = (
-        labelled.where("toxic IN (0, 1)")
-        .select("text", "lang", "toxic", F.xxhash64("doc_id").alias("at"))
-        .orderBy("at", F.md5("text"), "toxic")
-        .limit(sample)
+        docs.select("doc_id", "text", "lang")
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min(F.struct("text", "lang")).alias("d"))
+        .select("toxic", "d.*", F.xxhash64("doc_id").alias("at"))
         .collect()
     )
+    rows.sort(key=lambda r: r["at"])
     cut = int(len(rows) * calibration)
     held, used = rows[:cut], rows[cut:]
     if len({r.toxic for r in used}) < 2:

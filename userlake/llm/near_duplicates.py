@@ -16,8 +16,9 @@ which only a ``y`` smaller than ``p`` can meet. All other pairs share a shingle
 ``p`` lacks. At most ``100 - percent`` per cent of ``x`` is missing from ``y``, so they
 meet in one of the first so many shingles of ``x - p`` and one more, in the order of
 the hashes. Such shingles, and a mark for the small ``y``, name the next buckets. No
-link within a bucket is lost. Pivots lead in one fixed order, in which each pass
-gets further, so the passes end.
+link within a bucket is lost. Where no member stands in the middle of a family, a
+group may lose little more than its pivot in a pass. So after ``PIVOT_PASSES`` passes,
+what is left is cut into blocks, and each pair of blocks is compared in one task.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from userlake.llm.settle import settle
 from userlake.llm.shingles import HalfKeys, shingle_sets
 
 SHINGLE_WORDS = 5
+PIVOT_PASSES = 2
 
 
 def _signatures(docs: DataFrame, keys: HalfKeys) -> DataFrame:
@@ -99,6 +101,20 @@ def _groups(buckets: DataFrame) -> DataFrame:
     return settle(members.join(sizes, "pivot"), "groups")
 
 
+def _in_blocks(groups: DataFrame, in_task: int) -> DataFrame:
+    """``groups`` in parts of about ``in_task`` shingles, such that every two members
+    of a group meet in one of its parts."""
+    blocks = F.ceil(2 * F.col("total") / in_task).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    part = F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other"))
+    return (
+        groups.withColumn("blocks", F.when(F.col("total") <= in_task, 1).otherwise(blocks))
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.concat("pivot", F.encode(part, "utf-8")).alias("pivot"), "set_id")
+    )
+
+
 def _linked_inside(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """All links within each group, every group in one task."""
 
@@ -221,11 +237,15 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85, tables: int = 8
         "texts",
     )
     links = []
-    while not groups.isEmpty():
+    for _ in range(PIVOT_PASSES):
+        if groups.isEmpty():
+            break
         links.append(settle(_linked_inside(groups.where(F.col("total") <= in_task), texts, percent), "links"))
         compared = settle(_compared(groups.where(F.col("total") > in_task), texts, percent), "compared")
         links.append(compared.where("linked").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")))
         groups = _groups(_next_buckets(compared))
+    if not groups.isEmpty():
+        links.append(settle(_linked_inside(_in_blocks(groups, in_task), texts, percent), "links"))
     named_sets = sets.select("set_id", F.col("first.doc_id").alias("id"))
     if not links:
         members = named_sets.withColumnRenamed("id", "component_id")

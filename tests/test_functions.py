@@ -138,3 +138,20 @@ def test_salary_band_with_its_own_missing_label(spark):
     df = spark.createDataFrame([(None,), (float("nan"),), (2000.0,), (20000.0,)], "s double")
     got = [r[0] for r in df.select(salary_band("s", missing="Sem salário")).collect()]
     assert got == ["Sem salário", "Sem salário", "Baixo", "Muito Alto"]
+
+
+def test_unusual_values_are_exact(spark):
+    from userlake.functions.salary import format_currency
+    from userlake.functions.text import extract_state
+    from userlake.functions.times import iso_date, utc_date
+    from userlake.operators.sketches import approx_distinct_emails
+
+    row = spark.range(1).select(
+        extract_state(F.lit("Santos/SP\n")).alias("state"),
+        iso_date(F.lit("2024-01-01\n")).alias("date"),
+        utc_date(F.lit("2400-01-01T23:59:59.999999Z").cast("timestamp")).cast("string").alias("day"),
+        utc_date(F.lit("1969-12-31T23:59:59.999999Z").cast("timestamp")).cast("string").alias("before"),
+        format_currency(F.lit(2.0**60)).alias("money"),
+    ).first()
+    assert tuple(row) == ("", None, "2400-01-01", "1969-12-31", "R$ 1,152,921,504,606,846,976.00")
+    assert approx_distinct_emails(spark.createDataFrame([("",), (None,)], "email string")).first()[0] == 1

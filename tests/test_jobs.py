@@ -110,3 +110,52 @@ def test_run_etl_and_single_day_partition(spark, scratch):
     path = write_daily_partition(day_rows, os.path.join(scratch, "days"), "2025-01-02")
     assert path.endswith("run_date=2025-01-02")
     assert spark.read.option("header", True).csv(path).count() == 2
+
+
+def test_a_batch_left_half_loaded_is_replaced_whole(spark, scratch):
+    records = _records(spark)
+    loc = os.path.join(scratch, "silver")
+    ops.enrich_registrations(records.where(F.col("batch_id") == 1).limit(2)).write.parquet(loc)
+    append_new_batches(spark, records, loc)
+    want = ops.enrich_registrations(records).collect()
+    assert_same_rows(spark.read.schema(SILVER).parquet(loc).collect(), want)
+    assert append_new_batches(spark, records, loc) == 0
+
+
+def test_registered_silver_follows_the_latest_load(spark, scratch):
+    from userlake.plans.jobs import silver_catalog_registration
+
+    records = _records(spark)
+    for name, part in (("a", records), ("b", records.where(F.col("batch_id") == 1))):
+        part.write.parquet(f"{scratch}/{name}/user_records.parquet")
+        got = silver_catalog_registration(spark, f"{scratch}/{name}", database="userlake_follow")
+        assert got.count() == part.count()
+
+
+def test_a_failed_write_leaves_the_old_table(spark, scratch):
+    from userlake.sinks import write_stage
+
+    loc = os.path.join(scratch, "silver")
+    write_stage(spark.range(5), loc)
+    try:
+        write_stage(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id")), loc)
+    except Exception as error:
+        assert "stop" in str(error)
+    assert spark.read.parquet(loc).count() == 5
+
+
+def test_dashboard_delivers_its_figures(spark, scratch):
+    from userlake.plans.report import build_report, report_figures
+
+    rows = [(1, "Natal", 1000.0, "2024-01-05"), (2, "Natal", 3000.0, "2024-02-01"), (3, "Recife/PE", 2000.0, "2024-02-09")]
+    df = spark.createDataFrame(
+        [(i, "n", "e", c, s, d, 1, dt.datetime(2024, 3, 1)) for i, c, s, d in rows],
+        "id long, nome string, email string, cidade string, salario double, data_cadastro string, batch_id long, fetched_at timestamp",
+    )
+    got = {(r.section, r.key, r.measure): r.value for r in report_figures(build_report(df)).collect()}
+    assert got[("salary_kpis", None, "salario_medio")] == 2000
+    assert got[("salary_kpis", None, "total_usuarios")] == 3
+    assert got[("top_cities", "Natal", "count")] == 2
+    assert got[("monthly_registrations", "2024-02", "count")] == 2
+    assert got[("city_stats", "Natal", "salario_medio")] == 2000
+    assert sum(v for (s, _, m), v in got.items() if (s, m) == ("salary_histogram", "count")) == 3

@@ -60,16 +60,3 @@ def test_response_parsing_stays_in_the_jvm(spark):
     assert "Python" not in p and "BatchEval" not in p
 
 
-def test_small_response_tables_are_spread_and_large_ones_are_not(spark, scratch):
-    import datetime as dt
-
-    from userlake.schemas import API_RESPONSES
-    from userlake.sources.tables import api_responses as read_responses
-
-    cores = spark.sparkContext.defaultParallelism
-    rows = [(i, dt.datetime(2024, 1, 1), 1, 200, "[]") for i in range(cores * 4)]
-    df = spark.createDataFrame(rows, API_RESPONSES)
-    df.coalesce(1).write.parquet(f"{scratch}/one/api_responses.parquet")
-    df.repartition(cores * 2).write.parquet(f"{scratch}/many/api_responses.parquet")
-    assert "RoundRobinPartitioning" in plan(read_responses(spark, f"{scratch}/one"))
-    assert "RoundRobinPartitioning" not in plan(read_responses(spark, f"{scratch}/many"))

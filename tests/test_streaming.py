@@ -144,8 +144,10 @@ def test_daily_users_landing_keeps_chosen_tries(spark, scratch):
     root = os.path.join(scratch, "tables")
     for run in (1, 3, 2, 9):
         users.where(F.col("run_id") == run).write.mode("append").parquet(os.path.join(root, "daily_users.parquet"))
-        q = sj.start_daily_users_landing(sj.read_table_stream(spark, root, "daily_users"), runs, f"{scratch}/land", f"{scratch}/ck")
+        q = sj.start_daily_users_landing(sj.read_table_stream(spark, root, "daily_users"), f"{scratch}/land", f"{scratch}/ck")
         q.awaitTermination()
     got = sj.landed_daily_users(spark, f"{scratch}/land", runs).collect()
     assert_same_rows(got, ops.daily_export_latest(users, runs).collect())
     assert {r.run_id for r in got} == {3}
+    late = runs.unionByName(runs.where("run_id = 3").withColumns({"run_id": F.lit(9).cast("long"), "dag_id": F.lit("late")}))
+    assert {r.run_id for r in sj.landed_daily_users(spark, f"{scratch}/land", late).collect()} == {3, 9}

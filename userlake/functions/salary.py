@@ -49,4 +49,7 @@ def format_currency(value: Column | str) -> Column:
     """``R$ 1,234.50``: two decimals rounded half-even on the exact binary
     value, comma for thousands, point for decimals. NULL stays NULL."""
     v = _col(value)
-    return F.when(v.isNotNull(), F.concat(F.lit("R$ "), F.format_number(v, 2)))
+    # From 2^53 on values are whole, and their digits are exact only as integers.
+    whole = (F.abs(v) >= 2.0**53) & (F.abs(v) < 2.0**63)
+    digits = F.when(whole, F.format_number(F.when(whole, v).cast("bigint"), 2)).otherwise(F.format_number(v, 2))
+    return F.when(v.isNotNull(), F.concat(F.lit("R$ "), digits))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two capital ASCII letters that end the city text right after a slash.
-STATE_SUFFIX_PATTERN = r"/([A-Z]{2})$"
+STATE_SUFFIX_PATTERN = r"/([A-Z]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -109,9 +109,15 @@ def is_malformed_time(text: Column | str) -> Column:
     return text.isNotNull() & parse_registration_time(text).isNull()
 
 
+def _whole_days(micros: Column) -> Column:
+    """``micros`` in whole days, rounded down, in integers throughout."""
+    day = F.lit(_MICROS_PER_DAY)
+    return F.call_function("div", micros - F.pmod(micros, day), day)
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
+    days = _whole_days(F.unix_micros(_col(ts))).cast("int")
     return F.date_from_unix_date(days)
 
 
@@ -140,11 +146,11 @@ def registration_month(text: Column | str) -> Column:
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """``floor((end - start) / 1 day)`` for two instants, as a bigint."""
     diff = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
-    return F.floor(diff / F.lit(_MICROS_PER_DAY)).cast("bigint")
+    return _whole_days(diff)
 
 
 def iso_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; NULL when not exactly that form or not a
     real day."""
     text = _col(text)
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))

@@ -59,8 +59,10 @@ def approx_city_salary_quantiles(df: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 
 def distinct_estimate(col: F.Column | str, lg_k: int = HLL_LG_K) -> F.Column:
-    """Aggregate: estimated number of distinct non-NULL values of ``col``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    """Aggregate: estimated number of distinct non-NULL texts in ``col``.
+    Sketches ignore empty text, so each key gets a character before it."""
+    key = F.col(col) if isinstance(col, str) else col
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), key), lg_k))
 
 
 def approx_distinct_emails(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

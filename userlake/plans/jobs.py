@@ -20,9 +20,9 @@ from userlake import operators as ops
 from userlake.operators.enrich import DEFAULT_AS_OF
 from userlake.operators.latest import latest_per_id, null_id_rows
 from userlake.schemas import DAILY_EXPORT, DAILY_USER, SILVER
-from userlake.sinks.catalog import register_table
+from userlake.sinks.catalog import register_table, registered_location
 from userlake.sinks.csv import csv_reader, csv_writer
-from userlake.sinks.stage import append_stage, stage_path, write_stage
+from userlake.sinks.stage import append_stage, replace_stage, same_path, stage_path, write_stage
 from userlake.sources.generate import daily_user_pools, generate_export_days
 from userlake.sources.tables import api_responses, daily_users, export_runs, user_records
 from userlake.storage import fresh_path, partition_values, path_exists
@@ -88,8 +88,12 @@ def silver_catalog_registration(
 ) -> DataFrame:
     """Loads silver, registers it as ``<database>.<table>`` over its files
     (creating the database when missing, keeping an existing table) and
-    reads it back through the catalog."""
-    location = _out(spark, out, "silver")
+    reads it back through the catalog. Where the table exists, silver is
+    replaced at its location; an ``out`` elsewhere is an error."""
+    registered = registered_location(spark, database, table)
+    if registered and out and not same_path(registered, out):
+        raise ValueError(f"{database}.{table} is registered at {registered}, not {out}")
+    location = registered or _out(spark, out, "silver")
     load_silver(user_records(spark, root), location)
     qualified = register_table(spark, database, location, table)
     return spark.table(qualified)
@@ -103,17 +107,14 @@ def merge_into_silver(
     A stored version is replaced only by a row with a later ``fetched_at``
     (then a larger ``batch_id``), so the result does not depend on the order
     batches arrive in and merging the same rows again changes nothing. Rows
-    with a NULL id are not merged (see :func:`silver_upsert_latest`). When
-    silver already exists, the merged table is checkpointed to the shared
-    folder before it replaces silver, cutting the plan's dependence on the
-    files being replaced; a first merge writes directly.
+    with a NULL id are not merged (see :func:`silver_upsert_latest`). The
+    merged table is written once, beside the old one, and then takes its place.
     """
     incoming = ops.enrich_registrations(batch.where(F.col("id").isNotNull()), as_of=as_of)
     if not path_exists(spark, location):
         return write_stage(latest_per_id(incoming), location)
     stored = spark.read.schema(SILVER).parquet(location)
-    merged = latest_per_id(stored.unionByName(incoming)).checkpoint(eager=True)
-    return write_stage(merged, location)
+    return replace_stage(latest_per_id(stored.unionByName(incoming)), location)
 
 
 def silver_upsert_latest(
@@ -131,21 +132,34 @@ def silver_upsert_latest(
 def append_new_batches(
     spark: SparkSession, records: DataFrame, location: str, *, as_of=DEFAULT_AS_OF
 ) -> int:
-    """Appends the enriched rows of every ``batch_id`` not yet in silver.
+    """Appends the enriched rows of every ``batch_id`` not yet loaded.
 
-    Silver is its own ledger: the loaded batches are the distinct
-    ``batch_id`` values stored in it (one pruned column scan), so a rerun, a
-    restart or a late batch with an old ``fetched_at`` is handled the same
-    way. Each run appends its batches in one write job. Returns the rows
-    appended (0 when nothing is new, and nothing is written then).
+    The ledger ``<location>.batches`` names the loaded batches. A batch enters it
+    after its rows are committed, so it is loaded whole or not at all: rows that
+    a stopped run left of an unrecorded batch are replaced together with it. A late
+    batch with an old ``fetched_at`` is handled like any other. Returns the rows
+    written (0 when nothing is new, and nothing is written then).
     """
-    new = records
+    ledger = f"{location.rstrip('/')}.batches"
+    new, stored = records, None
     if path_exists(spark, location):
-        loaded = spark.read.schema(SILVER).parquet(location).select("batch_id").distinct()
-        new = records.join(loaded, "batch_id", "left_anti").select(*records.columns)
-    if new.isEmpty():
+        stored = spark.read.schema(SILVER).parquet(location)
+    if path_exists(spark, ledger):
+        new = records.join(spark.read.parquet(ledger), "batch_id", "left_anti").select(*records.columns)
+    batches = new.select("batch_id").distinct()
+    path = fresh_path(spark, "new-batches")
+    batches.write.parquet(path)
+    batches = spark.read.schema("batch_id bigint").parquet(path)
+    if batches.isEmpty():
         return 0
-    return append_stage(ops.enrich_registrations(new, as_of=as_of), location)
+    enriched = ops.enrich_registrations(new, as_of=as_of)
+    if stored is not None and not stored.join(batches, "batch_id", "left_semi").isEmpty():
+        whole = stored.join(batches, "batch_id", "left_anti").select(*SILVER.fieldNames())
+        rows = replace_stage(whole.unionByName(enriched), location)
+    else:
+        rows = append_stage(enriched, location)
+    batches.write.mode("append").parquet(ledger)
+    return rows
 
 
 def silver_incremental_append(

@@ -4,64 +4,58 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userlake import operators as ops
 from userlake.sources.tables import user_records
 
-SECTIONS = (
+FIGURES = (
     "salary_kpis",
     "salary_histogram",
     "top_cities",
     "monthly_registrations",
     "city_stats",
-    "details",
 )
 
 
 def build_report(df: DataFrame, *, nbins: int = 20, k: int = 10) -> dict[str, DataFrame]:
-    """All dashboard sections over the same rows.
-
-    The input is persisted (memory, spilling to disk) so that every section
-    reads one snapshot and the source is scanned once; lost cached blocks are
-    recomputed from the source. The caller releases it with :func:`release`. Empty input gives
-    an empty report (``{}``).
-    """
+    """All dashboard sections over the same rows. Each reads only its own
+    columns of ``df``. Empty input gives an empty report (``{}``)."""
     if df.isEmpty():
         return {}
-    snap = df.persist(StorageLevel.MEMORY_AND_DISK)
     return {
-        "salary_kpis": ops.salary_kpis_formatted(snap),
-        "salary_histogram": ops.salary_histogram(snap, nbins, mode="nice"),
-        "top_cities": ops.top_cities(snap, k),
-        "monthly_registrations": ops.monthly_registrations(snap),
-        "city_stats": ops.city_stats(snap),
-        "details": ops.registration_details(snap),
-        "_snapshot": snap,
+        "salary_kpis": ops.salary_kpis(df),
+        "salary_histogram": ops.salary_histogram(df, nbins, mode="nice"),
+        "top_cities": ops.top_cities(df, k),
+        "monthly_registrations": ops.monthly_registrations(df),
+        "city_stats": ops.city_stats(df),
+        "details": ops.registration_details(df),
     }
 
 
-def release(report: dict[str, DataFrame]) -> None:
-    snap = report.get("_snapshot")
-    if snap is not None:
-        snap.unpersist()
+# Column that names an item of a section; the others are its figures.
+_KEYS = {"salary_histogram": "bin_start", "top_cities": "cidade", "monthly_registrations": "mes_cadastro", "city_stats": "cidade"}
 
 
-def report_index(report: dict[str, DataFrame]) -> DataFrame:
-    """One row per section: ``section`` and its number of ``rows``."""
-    parts = [
-        report[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("section"), "rows")
-        for name in SECTIONS
-        if name in report
-    ]
+def report_figures(report: dict[str, DataFrame]) -> DataFrame:
+    """The report's figures as rows of ``section``, ``key`` (the city, month or
+    start of a bin; NULL for the overall figures), ``measure`` and ``value``. The
+    detail table is left to its own section."""
+    parts = []
+    for name in FIGURES:
+        if name in report:
+            section, key = report[name], _KEYS.get(name)
+            measures = [c for c in section.columns if c != key]
+            figures = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
+            named = F.col(key).cast("string") if key else F.lit(None).cast("string")
+            parts.append(section.select(F.lit(name).alias("section"), named.alias("key"), figures.alias("f")).select("section", "key", "f.*"))
     return reduce(DataFrame.unionByName, parts)
 
 
 def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the dashboard over ``user_records`` and returns its index."""
+    """All figures of the dashboard over ``user_records``."""
     report = build_report(user_records(spark, root))
     if not report:
-        return spark.createDataFrame([], "section string, rows bigint")
-    return report_index(report)
+        return spark.createDataFrame([], "section string, key string, measure string, value double")
+    return report_figures(report)

@@ -43,3 +43,12 @@ def register_table(
 
 def read_registered(spark: SparkSession, qualified: str) -> DataFrame:
     return spark.table(qualified)
+
+
+def registered_location(spark: SparkSession, database: str, table: str) -> str | None:
+    """Where the files of a registered table lie; None without such a table."""
+    qualified = f"{_quote(database)}.{_quote(table)}"
+    if not spark.catalog.tableExists(qualified):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").collect()
+    return rows[0].data_type

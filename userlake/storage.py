@@ -19,8 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     When none is set and Spark runs in local mode (one machine, so a local
     folder is shared by all executor threads), a new temporary folder is
-    taken and set as the checkpoint folder. On a cluster an unset folder is
-    an error.
+    taken. On a cluster an unset folder is an error. The session's settings are
+    left alone.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
@@ -31,7 +31,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "executor can reach"
             )
         root = tempfile.mkdtemp(prefix="userlake-")
-        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -69,3 +68,13 @@ def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def move_into_place(spark: SparkSession, new: str, location: str, old: str) -> None:
+    """Renames ``new`` to ``location``, after what is there to ``old``."""
+    fs, target = _fs(spark, location)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(target) and not fs.rename(target, path(old)):
+        raise OSError(f"cannot move {location} to {old}")
+    if not fs.rename(path(new), target):
+        raise OSError(f"cannot move {new} to {location}")

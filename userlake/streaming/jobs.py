@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from userlake import operators as ops
-from userlake.functions import registration_month
+from userlake.functions import iso_date, registration_month
 from userlake.operators.enrich import DEFAULT_AS_OF
 from userlake.operators.exports import chosen_tries
 from userlake.operators.latest import latest_per_id
@@ -138,36 +138,26 @@ def response_stream_ingest(spark: SparkSession, root: str, out: str | None = Non
 
 
 def start_daily_users_landing(
-    source: DataFrame, runs: DataFrame, landing: str, checkpoint: str, *, trigger=AVAILABLE_NOW
+    source: DataFrame, landing: str, checkpoint: str, *, trigger=AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Lands arriving export rows of each task and day's chosen try.
-
-    The chosen tries come from ``runs`` (a static table joined to the
-    stream); rows of failed, running or superseded tries never land. Use
-    :func:`landed_daily_users` to read the landing, which re-applies the
-    choice so a try superseded after its rows landed drops out.
-    """
-    chosen = chosen_tries(runs).select("run_id", "dag_id", "run_date")
-    landed = source.join(chosen, "run_id", "inner").select(
-        "dag_id", "run_date", "run_id", "export_date", "name", "email", "age", "gender", "location",
-        F.when(F.col("registration_date").rlike(r"^\d{4}-\d{2}-\d{2}$"),
-               F.col("registration_date").try_cast("date")).alias("registration_date"),
-    )
+    """Lands every arriving export row, whatever is known of its run by then.
+    :func:`landed_daily_users` applies the choice of tries."""
+    landed = source.withColumn("registration_date", iso_date("registration_date"))
     return _append(landed, landing, checkpoint, trigger, "daily_users_landing")
 
 
 def landed_daily_users(spark: SparkSession, landing: str, runs: DataFrame) -> DataFrame:
-    """The landing restricted to the currently chosen try of each day."""
-    chosen = chosen_tries(runs).select("run_id")
-    rows = spark.read.schema(DAILY_EXPORT).parquet(landing)
-    return rows.join(chosen, "run_id", "left_semi").select(*DAILY_EXPORT.fieldNames())
+    """The landed rows of each task and day's chosen try, as ``runs`` has it now:
+    a run may be recorded, or superseded, after its rows have landed."""
+    chosen = chosen_tries(runs).select("run_id", "dag_id", "run_date")
+    return spark.read.parquet(landing).join(chosen, "run_id").select(*DAILY_EXPORT.fieldNames())
 
 
 def daily_users_stream_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     base = _paths(spark, out, "stream-landing")
     runs = export_runs(spark, root)
     q = start_daily_users_landing(
-        read_table_stream(spark, root, "daily_users"), runs, f"{base}/landing", f"{base}/_checkpoint"
+        read_table_stream(spark, root, "daily_users"), f"{base}/landing", f"{base}/_checkpoint"
     )
     _finish(q)
     return landed_daily_users(spark, f"{base}/landing", runs)

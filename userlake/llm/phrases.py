@@ -47,8 +47,9 @@ def _name_phrases(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, n
         before[1:] = labels[:-1]
         before[first] = ~labels[first]
         differ = labels ^ before
-        bit = np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)).astype(np.uint64)
-        labels = (bit << np.uint64(1)) | ((labels >> bit) & np.uint64(1))
+        one = labels.dtype.type(1)
+        bit = np.bitwise_count((differ & (~differ + one)) - one)
+        labels = (bit << np.uint8(1)) | ((labels >> bit) & one).astype(np.uint8)
     peak = first.copy()
     peak[1:-1] |= (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:]) & ~first[2:]
     at = np.flatnonzero(peak)

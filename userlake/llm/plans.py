@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userlake.llm import exact_duplicates, mixing, near_duplicates, sentencepiece_nbest, toxicity
+from userlake.llm import exact_duplicates, mixing, near_duplicates, perplexity, sentencepiece_nbest, templates, toxicity
 from userlake.sources.tables import table_path
 
 
@@ -71,3 +71,16 @@ def piece_lattice(model_file: str | None = None) -> sentencepiece_nbest.PieceLat
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document as tokens, with its four best segmentations."""
     return sentencepiece_nbest.encode_documents(read(spark, root, "documents"), piece_lattice())
+
+
+def main_text_of_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page, and its length in characters."""
+    texts = templates.extract_main_text(read(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good."""
+    docs = read(spark, root, "documents")
+    good = read(spark, root, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    return perplexity.score_quality(docs, docs.join(good, "doc_id", "left_semi"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userlake.llm import exact_duplicates, mixing, near_duplicates, perplexity, sentencepiece_nbest, templates, toxicity
+from userlake.llm import exact_duplicates, mixing, near_duplicates, perplexity, repeated_passages, sentencepiece_nbest, templates, toxicity
 from userlake.sources.tables import table_path
 
 
@@ -84,3 +84,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     good = read(spark, root, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     return perplexity.score_quality(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return repeated_passages.drop_repeated_passages(read(spark, root, "documents"))

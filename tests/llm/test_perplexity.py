@@ -1,16 +1,58 @@
-"""The language model sums to one and tells made-up junk from made-up prose."""
+"""The language model follows its formula and tells made-up junk from made-up prose."""
 
+import hashlib
+import math
 import random
+from collections import Counter
 
-import numpy as np
+from userlake.llm.perplexity import perplexities, score_quality, train
 
-from userlake.llm.perplexity import kneser_ney, score_quality
 
+def brute_force(trusted, text):
+    """Perplexity by the textbook formula, from dictionaries."""
+    lines = [["<", *t.lower().split(), ">"] for t in trusted]
+    pairs = Counter(p for line in lines for p in zip(line, line[1:]))
+    words = Counter(w for _, w in pairs)
 
-def test_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).poisson(0.4, (5, 5, 5))
-    p = kneser_ney(counts)
-    assert np.allclose(p.sum(axis=-1), 1) and (p > 0).all()
+    def discount(counts):
+        t = [max(1, sum(n == k for n in counts.values())) for k in range(1, 5)]
+        y = t[0] / (t[0] + 2 * t[1])
+        cuts = [min(k - 0.1, max(0.1, k - (k + 1) * y * t[k] / t[k - 1])) for k in (1, 2, 3)]
+        return lambda n: cuts[min(n, 3) - 1] if n else 0
+
+    d1, d2 = discount(words), discount(pairs)
+    total = sum(words.values())
+    unknown = sum(map(d1, words.values())) / total / (len(words) + 1)
+    single = lambda w: (words[w] - d1(words[w])) / total + unknown
+
+    def p(v, w):
+        after = [n for (x, _), n in pairs.items() if x == v]
+        if not after:
+            return single(w)
+        return (pairs[v, w] - d2(pairs[v, w]) + sum(map(d2, after)) * single(w)) / sum(after)
+
+    assert abs(sum(p("the", w) for w in words) + p("the", "never seen") - 1) < 1e-9
+    line = ["<", *text.lower().split(), ">"]
+    return math.exp(-sum(math.log(p(v, w)) for v, w in zip(line, line[1:])) / (len(line) - 1))
+
+
+def test_joined_terms_give_the_textbook_perplexity(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join(rng.choice("the The river runs runs past old mills , .".split()) for _ in range(n))
+    trusted = [prose(rng.randrange(1, 12)) for _ in range(12)]
+    texts = [*trusted[:3], prose(9), "the unseen river", "xyz", "the", trusted[0]]
+    terms, unknown = train(spark.createDataFrame([(t,) for t in [*trusted, None, " "]], "text string"))
+    rows = spark.createDataFrame([(hashlib.md5(t.encode()).digest(), t) for t in [*texts, " "]], "text_id binary, text string")
+    got = {bytes(r.text_id): r.perplexity for r in perplexities(rows, terms, unknown).collect()}
+    assert len(got) == len(set(texts))
+    for t in texts:
+        assert math.isclose(got[hashlib.md5(t.encode()).digest()], brute_force(trusted, t), rel_tol=1e-6)
+
+
+def test_nothing_trusted_keeps_all_texts_with_words(spark):
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, " ", None)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.kept for r in score_quality(docs, docs.limit(0)).collect()}
+    assert got == {1: True, 2: False}
 
 
 def test_junk_is_less_likely_than_prose(spark):

@@ -1,106 +1,137 @@
 """Text quality by the perplexity of an interpolated modified Kneser-Ney model.
 
-The model predicts each character from the three before it. Characters fall into 40
-classes, so the counts have a fixed bound of 40 ** 4 whatever the corpus, and the
-table of probabilities can go to every task. Spark counts all trusted text.
+The model predicts each word from the one before it. Counts and model are tables,
+sharded by word and pair, and grow with the trusted text; no task holds them whole.
+
+A pair that was seen has probability ``p(w|v) = (n - d) / total(v) + rest(v) * p(w)``, any
+other ``rest(v) * p(w)``. So the logarithm of a text's probability is a sum with one term for
+each word, ``log p(w)`` and ``log rest(w)``, and one for each pair that was seen,
+``log(p(w|v) / (rest(v) * p(w)))``. One join of a text's words and pairs with the table of
+terms, and one sum, score it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CLASSES, ORDER = 40, 4
-
-
-def _class_table() -> np.ndarray:
-    """a-z by themselves; then capitals, digits, space, line breaks, full stop and
-    comma; three classes of other ASCII signs and five of all other characters."""
-    code = np.arange(256)
-    out = 35 + code % 5
-    out[:128] = 32 + code[:128] % 3
-    out[97:123] = np.arange(26)
-    out[65:91], out[48:58] = 26, 27
-    out[[32, 9]], out[[10, 13]], out[46], out[44] = 28, 29, 30, 31
-    return out
-
-
-_TABLE = _class_table()
-
-
-def ngrams(text: str | None) -> np.ndarray:
-    """The number of each run of four classes, one for each character; a text
-    begins as if after line breaks."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    classes = np.concatenate([np.full(ORDER - 1, 29), np.where(codes < 256, _TABLE[np.minimum(codes, 255)], 35 + codes % 5)]).astype(np.int64)
-    out = np.zeros(len(codes), np.int64)
-    for k in range(ORDER):
-        out = out * CLASSES + classes[k : k + len(codes)]
-    return out
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of the last class of each n-gram after the others, with three
-    discounts for each order; ``counts`` has an axis for each place."""
-    tables = [counts.astype(np.float64)]
-    while tables[0].ndim > 1:
-        tables.insert(0, (tables[0] > 0).sum(axis=0).astype(np.float64))
-    lower = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for table in tables:
-        n = [max(1, int((table == k).sum())) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        cuts = [min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3)]
-        discount = np.select([table == 0, table == 1, table == 2], [0, cuts[0], cuts[1]], cuts[2])
-        total = table.sum(axis=-1, keepdims=True)
-        seen = np.maximum(total, 1)
-        lower = np.where(total > 0, (table - discount) / seen + discount.sum(axis=-1, keepdims=True) / seen * lower, lower)
-    return lower
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """Log-probabilities from every whole text of ``trusted``; null counts as empty.
-    Without any text all classes are equally likely."""
+from userlake.llm.settle import settle
+from userlake.llm.words import hash_words, slices
+
+#: Stand for the edges of a text among the hashes of its words.
+START, END = 1, 2
+
+
+def word_lines(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+    """The hashed words of each text between ``START`` and ``END``."""
+    for first, last in slices(texts):
+        words = hash_words(texts[first:last])
+        for a, b in zip(words.ends[:-1], words.ends[1:]):
+            yield np.concatenate([[np.uint64(START)], words.hashes[a:b], [np.uint64(END)]])
+
+
+def _pair_keys(line: np.ndarray) -> np.ndarray:
+    before = line[:-1]
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ line[1:]
+
+
+def _pair_key() -> Column:
+    """``_pair_keys`` for the columns ``before`` and ``after``."""
+    return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("after"))
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What to take off a count ``n``: one discount each for 1, 2 and more."""
+    found = {r["n"]: r["times"] for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("times")).collect()}
+    times = [max(1, found.get(k, 0)) for k in (1, 2, 3, 4)]
+    y = times[0] / (times[0] + 2 * times[1])
+    one, two, more = (min(k - 0.1, max(0.1, k - (k + 1) * y * times[k] / times[k - 1])) for k in (1, 2, 3))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+def train(trusted: DataFrame) -> tuple[DataFrame, float]:
+    """The terms (``key``, ``term``) of a model of all whole texts in ``trusted``, and the
+    probability of a word that none of them has. Texts without words don't count."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, ngrams(text), 1)
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"ngram": at, "n": total[at]})
+            lines = [line.view(np.int64) for line in word_lines(batch["text"].tolist()) if len(line) > 2]
+            if lines:
+                pairs = pd.DataFrame({"before": np.concatenate([x[:-1] for x in lines]), "after": np.concatenate([x[1:] for x in lines])})
+                yield pairs.groupby(["before", "after"], sort=False).size().reset_index(name="n")
+
+    pairs = trusted.select("text").mapInPandas(count, "before long, after long, n long")
+    pairs = settle(pairs.groupBy("before", "after").agg(F.sum("n").alias("n")), "pairs")
+    words = settle(pairs.groupBy("after").agg(F.count("*").alias("n")), "words")
+    off = _discount(words)
+    total, spared, types = words.agg(F.sum("n"), F.sum(off), F.count("*")).first()
+    unknown = spared / total / (types + 1) if total else 1.0
+    words = words.select("after", ((F.col("n") - off) / float(total or 1) + unknown).alias("p"))
+    off = _discount(pairs)
+    contexts = settle(pairs.groupBy("before").agg(F.sum(off).alias("spared"), F.sum("n").alias("total")), "contexts")
+    seen = pairs.withColumn("above", F.col("n") - off).join(contexts, "before").join(words, "after")
+    terms = (
+        words.select(F.col("after").alias("key"), F.log(F.col("p") / unknown).alias("term"))
+        .unionByName(contexts.select(F.col("before").alias("key"), F.log(F.col("spared") / F.col("total")).alias("term")))
+        .groupBy("key")
+        .agg(F.sum("term").alias("term"))
+        .unionByName(seen.select(_pair_key().alias("key"), F.log1p(F.col("above") / F.col("spared") / F.col("p")).alias("term")))
+    )
+    return settle(terms, "terms"), unknown
 
-    counts = np.zeros(CLASSES**ORDER)
-    found = trusted.select("text").mapInPandas(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).toPandas()
-    counts[found["ngram"].to_numpy(np.int64)] = found["n"]
-    return np.log(kneser_ney(counts.reshape((CLASSES,) * ORDER))).ravel().astype(np.float32)
+
+def perplexities(texts: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
+    """``perplexity`` for each distinct ``text_id`` of ``texts`` (``text_id``, ``text``) that
+    has words; rows with one ``text_id`` have one text."""
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                found = [np.unique(np.concatenate([x, _pair_keys(x)]).view(np.int64), return_counts=True) for x in word_lines(part["text"].tolist())]
+                yield pd.DataFrame({"text_id": part["text_id"], "keys": [k for k, _ in found], "times": [n for _, n in found]})
+
+    # A text of n words has n + 2 words with its edges and n + 1 pairs; its copies are summed with it.
+    copies = F.sum(F.when(F.col("key") == START, F.col("times")))
+    predicted = (F.sum("times") - copies) / 2
+    return (
+        texts.mapInPandas(look_up, "text_id binary, keys array<long>, times array<int>")
+        .select("text_id", F.inline(F.arrays_zip("keys", "times")).alias("key", "times"))
+        .join(terms, "key", "left")
+        .groupBy("text_id")
+        .agg(F.exp(-F.sum(F.col("times") * F.coalesce("term", F.lit(0.0))) / predicted - math.log(unknown)).alias("perplexity"), (predicted / copies).alias("n"))
+        .where("n > 1")
+        .select("text_id", F.round("perplexity", 6).alias("perplexity"))
+    )
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.995) -> DataFrame:
     """Perplexity of each row of ``docs`` (``doc_id``, ``text``, ``lang``) under a model of
     ``trusted`` (``text``, ``lang``): ``doc_id``, ``lang``, ``perplexity``, ``threshold``, ``kept``.
 
-    A language's threshold is the given quantile of the perplexities of its trusted
-    texts; a language without any takes that of all. Null and empty texts have no
-    perplexity and aren't kept."""
-    model = docs.sparkSession.sparkContext.broadcast(train(trusted))
-
-    @F.pandas_udf("double")
-    def perplexity(text: pd.Series) -> pd.Series:
-        return pd.Series([float(np.exp(-model.value[ngrams(t)].mean(dtype=np.float64))) if t else None for t in text], dtype="float64")
-
-    known = trusted.select("lang", perplexity("text").alias("p"))
-    cut = F.percentile_approx("p", quantile, 10_000)
-    limits = known.groupBy("lang").agg(cut.alias("own"))
-    overall = known.agg(cut.alias("overall"))
+    The model learns from nine tenths of the trusted texts. The others, which it hasn't
+    seen, set the thresholds: for each language the given quantile of their
+    perplexities, for one without any that of all. Without a threshold every text with
+    words is kept. Null, empty and blank texts have no perplexity and aren't kept."""
+    text_id = F.unhex(F.md5("text"))
+    unseen = F.conv(F.substring(F.md5("text"), 1, 4), 16, 10).cast("int") % 10 == 0
+    terms, unknown = train(trusted.where(~unseen))
+    texts = docs.select("text").unionByName(trusted.where(unseen).select("text")).where("text <> ''").select(text_id.alias("text_id"), "text")
+    scores = settle(perplexities(texts, terms, unknown), "perplexities")
+    cut = F.percentile_approx("perplexity", quantile, 10_000)
+    known = settle(trusted.where(unseen).select("lang", text_id.alias("text_id")).join(scores, "text_id"), "calibration")
+    limits = known.groupBy(F.col("lang").alias("of")).agg(cut.alias("own"))
+    overall = known.agg(cut).first()[0]
     return (
-        docs.select("doc_id", F.col("lang").alias("language"), perplexity("text").alias("perplexity"))
-        .join(limits, F.col("language").eqNullSafe(F.col("lang")), "left")
-        .crossJoin(F.broadcast(overall))
-        .withColumn("threshold", F.coalesce("own", "overall"))
-        .select("doc_id", F.col("language").alias("lang"), "perplexity", "threshold",
-                F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("kept"))
+        docs.select("doc_id", "lang", text_id.alias("text_id"))
+        .join(scores, "text_id", "left")
+        .join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
+        .withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
+        .select("doc_id", "lang", "perplexity", "threshold",
+                (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))).alias("kept"))
     )

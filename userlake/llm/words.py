@@ -76,6 +76,19 @@ def _blocks(texts: Sequence[str | None]) -> Iterator[tuple[int, bytes]]:
         yield i, data
 
 
+def slices(texts: Sequence[str | None], size: int = _BLOCK) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts with about ``size`` characters or one long text
+    each, so that what is made of a batch's words at a time stays small."""
+    first, held = 0, 0
+    for i, text in enumerate(texts):
+        if held and held + len(text or "") > size:
+            yield first, i
+            first, held = i, 0
+        held += len(text or "")
+    if first < len(texts):
+        yield first, len(texts)
+
+
 def hash_words(texts: Sequence[str | None], prefix_lengths: Sequence[int] = ()) -> Words:
     """Hashes every word of ``texts``; null counts as empty. ``prefix_lengths``
     also asks for hashes of each word's first so many bytes. Equal words have

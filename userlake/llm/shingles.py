@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from userlake.llm.words import hash_words, mix
+from userlake.llm.words import hash_words, mix, slices
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -15,6 +15,10 @@ def shingle_sets(texts: Sequence[str | None], width: int = 5) -> list[np.ndarray
     """For each text the sorted, distinct 64-bit hashes of its runs of ``width``
     words. A text of fewer words has one hash, of all its words; a text without
     words has none."""
+    return [s for first, last in slices(texts) for s in _sets(texts[first:last], width)]
+
+
+def _sets(texts: Sequence[str | None], width: int) -> list[np.ndarray]:
     words = hash_words(texts)
     hashes, ends = words.hashes, words.ends
     n = max(len(hashes) - width + 1, 0)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from userlake.llm.words import hash_words
+from userlake.llm.words import hash_words, slices
 
 WIDTHS = (1, 2, 3)
 PREFIXES = (4, 6)
@@ -43,10 +43,11 @@ class ToxicityModel:
     def score(self, texts: Sequence[str | None]) -> np.ndarray:
         """A score from 0 to 1 for each text."""
         best = np.full((len(texts), len(self.biases)), -np.inf, np.float32)
-        for rows, starts, owners in _spans(texts, len(self.embeddings) - 1):
-            vectors = _vectors(self.embeddings, rows)
-            found = np.concatenate([_pool(vectors, starts, f)[0] for f in self.filters], axis=1)
-            np.maximum.at(best, owners, found)
+        for first, last in slices(texts):
+            for rows, starts, owners in _spans(texts[first:last], len(self.embeddings) - 1):
+                vectors = _vectors(self.embeddings, rows)
+                found = np.concatenate([_pool(vectors, starts, f)[0] for f in self.filters], axis=1)
+                np.maximum.at(best, first + owners, found)
         hidden = np.maximum(best + self.biases, 0)
         return np.round(1 / (1 + np.exp(-(hidden @ self.output + self.offset).astype(np.float64))), 6)
 

@@ -1,11 +1,12 @@
 """The language model follows its formula and tells made-up junk from made-up prose."""
 
-import hashlib
 import math
 import random
 from collections import Counter
 
-from userlake.llm.perplexity import perplexities, score_quality, train
+import pytest
+
+from userlake.llm.perplexity import add_perplexity, score_quality, train
 
 
 def brute_force(trusted, text):
@@ -36,17 +37,18 @@ def brute_force(trusted, text):
     return math.exp(-sum(math.log(p(v, w)) for v, w in zip(line, line[1:])) / (len(line) - 1))
 
 
-def test_joined_terms_give_the_textbook_perplexity(spark):
+@pytest.mark.parametrize("common_terms", [0, 8, 1000])
+def test_joined_and_common_terms_give_the_textbook_perplexity(spark, common_terms):
     rng = random.Random(3)
     prose = lambda n: " ".join(rng.choice("the The river runs runs past old mills , .".split()) for _ in range(n))
     trusted = [prose(rng.randrange(1, 12)) for _ in range(12)]
     texts = [*trusted[:3], prose(9), "the unseen river", "xyz", "the", trusted[0]]
     terms, unknown = train(spark.createDataFrame([(t,) for t in [*trusted, None, " "]], "text string"))
-    rows = spark.createDataFrame([(hashlib.md5(t.encode()).digest(), t) for t in [*texts, " "]], "text_id binary, text string")
-    got = {bytes(r.text_id): r.perplexity for r in perplexities(rows, terms, unknown).collect()}
-    assert len(got) == len(set(texts))
-    for t in texts:
-        assert math.isclose(got[hashlib.md5(t.encode()).digest()], brute_force(trusted, t), rel_tol=1e-6)
+    rows = spark.createDataFrame([*enumerate(texts), (90, " "), (91, None)], "at int, text string")
+    got = {r["at"]: r.perplexity for r in add_perplexity(rows, terms, unknown, common_terms=common_terms).collect()}
+    assert len(got) == len(texts) + 2 and got[90] is None and got[91] is None
+    for at, t in enumerate(texts):
+        assert math.isclose(got[at], brute_force(trusted, t), rel_tol=1e-6)
 
 
 def test_nothing_trusted_keeps_all_texts_with_words(spark):

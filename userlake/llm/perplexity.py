@@ -6,14 +6,19 @@ sharded by word and pair, and grow with the trusted text; no task holds them who
 A pair that was seen has probability ``p(w|v) = (n - d) / total(v) + rest(v) * p(w)``, any
 other ``rest(v) * p(w)``. So the logarithm of a text's probability is a sum with one term for
 each word, ``log p(w)`` and ``log rest(w)``, and one for each pair that was seen,
-``log(p(w|v) / (rest(v) * p(w)))``. One join of a text's words and pairs with the table of
-terms, and one sum, score it.
+``log(p(w|v) / (rest(v) * p(w)))``.
+
+A bounded number of the most frequent terms goes to every task and is summed where the
+text is read: they are most of what a text has, and hot keys of a join. The other terms are
+joined by their key. A bit map of fixed size tells which words and pairs can have one, so that
+those the model doesn't know aren't shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,19 +30,25 @@ from userlake.llm.words import hash_words, slices
 
 #: Stand for the edges of a text among the hashes of its words.
 START, END = 1, 2
+#: Most terms that every task holds, and bits of the map of all others.
+COMMON_TERMS = 1 << 20
+MAP_BITS = 1 << 27
+_PAIRS_HELD = 1 << 20
 
 
-def word_lines(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-    """The hashed words of each text between ``START`` and ``END``."""
-    for first, last in slices(texts):
-        words = hash_words(texts[first:last])
-        for a, b in zip(words.ends[:-1], words.ends[1:]):
-            yield np.concatenate([[np.uint64(START)], words.hashes[a:b], [np.uint64(END)]])
+def _lines(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of all texts in a row, those of each between ``START`` and
+    ``END``, and where each text begins."""
+    words = hash_words(texts)
+    edges = np.tile(np.array([START, END], np.uint64), len(texts))
+    line = np.insert(words.hashes, np.repeat(words.ends, 2)[1:-1], edges)
+    return line.view(np.int64), words.ends[:-1] + 2 * np.arange(len(texts))
 
 
 def _pair_keys(line: np.ndarray) -> np.ndarray:
-    before = line[:-1]
-    return (before << np.uint64(1) | before >> np.uint64(63)) ^ line[1:]
+    """A key for each word with the next one."""
+    before = line[:-1].view(np.uint64)
+    return (before << np.uint64(1) | before >> np.uint64(63)).view(np.int64) ^ line[1:]
 
 
 def _pair_key() -> Column:
@@ -54,59 +65,121 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
-def train(trusted: DataFrame) -> tuple[DataFrame, float]:
-    """The terms (``key``, ``term``) of a model of all whole texts in ``trusted``, and the
-    probability of a word that none of them has. Texts without words don't count."""
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of neighbouring words, added up over about a million at a time."""
+
+    def add_up(held: list[np.ndarray]) -> pd.DataFrame:
+        pairs = pd.DataFrame(np.concatenate(held), columns=["before", "after"])
+        return pairs.groupby(["before", "after"], sort=False).size().reset_index(name="n")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lines = [line.view(np.int64) for line in word_lines(batch["text"].tolist()) if len(line) > 2]
-            if lines:
-                pairs = pd.DataFrame({"before": np.concatenate([x[:-1] for x in lines]), "after": np.concatenate([x[1:] for x in lines])})
-                yield pairs.groupby(["before", "after"], sort=False).size().reset_index(name="n")
+    held: list[np.ndarray] = []
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for first, last in slices(texts):
+            line = _lines(texts[first:last])[0]
+            inside = (line[:-1] != END) & ((line[:-1] != START) | (line[1:] != END))
+            held.append(np.stack([line[:-1][inside], line[1:][inside]], axis=1))
+            if sum(map(len, held)) > _PAIRS_HELD:
+                yield add_up(held)
+                held = []
+    if held:
+        yield add_up(held)
 
-    pairs = trusted.select("text").mapInPandas(count, "before long, after long, n long")
+
+def train(trusted: DataFrame) -> tuple[DataFrame, float]:
+    """The terms (``key``, ``term``, and ``times``, how often it occurs) of a model of all whole
+    texts in ``trusted``, and the probability of a word that none of them has. Texts without
+    words don't count."""
+    pairs = trusted.select("text").mapInPandas(_count_pairs, "before long, after long, n long")
     pairs = settle(pairs.groupBy("before", "after").agg(F.sum("n").alias("n")), "pairs")
-    words = settle(pairs.groupBy("after").agg(F.count("*").alias("n")), "words")
+    words = settle(pairs.groupBy("after").agg(F.count("*").alias("n"), F.sum("n").alias("times")), "words")
     off = _discount(words)
     total, spared, types = words.agg(F.sum("n"), F.sum(off), F.count("*")).first()
     unknown = spared / total / (types + 1) if total else 1.0
-    words = words.select("after", ((F.col("n") - off) / float(total or 1) + unknown).alias("p"))
+    words = words.select("after", "times", ((F.col("n") - off) / float(total or 1) + unknown).alias("p"))
     off = _discount(pairs)
     contexts = settle(pairs.groupBy("before").agg(F.sum(off).alias("spared"), F.sum("n").alias("total")), "contexts")
-    seen = pairs.withColumn("above", F.col("n") - off).join(contexts, "before").join(words, "after")
+    seen = pairs.withColumn("above", F.col("n") - off).join(contexts, "before").join(words.drop("times"), "after")
     terms = (
-        words.select(F.col("after").alias("key"), F.log(F.col("p") / unknown).alias("term"))
-        .unionByName(contexts.select(F.col("before").alias("key"), F.log(F.col("spared") / F.col("total")).alias("term")))
+        words.select(F.col("after").alias("key"), F.log(F.col("p") / unknown).alias("term"), "times")
+        .unionByName(contexts.select(F.col("before").alias("key"), F.log(F.col("spared") / F.col("total")).alias("term"), F.col("total").alias("times")))
         .groupBy("key")
-        .agg(F.sum("term").alias("term"))
-        .unionByName(seen.select(_pair_key().alias("key"), F.log1p(F.col("above") / F.col("spared") / F.col("p")).alias("term")))
+        .agg(F.sum("term").alias("term"), F.max("times").alias("times"))
+        .unionByName(
+            seen.select(_pair_key().alias("key"), F.log1p(F.col("above") / F.col("spared") / F.col("p")).alias("term"), F.col("n").alias("times"))
+        )
     )
     return settle(terms, "terms"), unknown
 
 
-def perplexities(texts: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
-    """``perplexity`` for each distinct ``text_id`` of ``texts`` (``text_id``, ``text``) that
-    has words; rows with one ``text_id`` have one text."""
-
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                found = [np.unique(np.concatenate([x, _pair_keys(x)]).view(np.int64), return_counts=True) for x in word_lines(part["text"].tolist())]
-                yield pd.DataFrame({"text_id": part["text_id"], "keys": [k for k, _ in found], "times": [n for _, n in found]})
-
-    # A text of n words has n + 2 words with its edges and n + 1 pairs; its copies are summed with it.
-    copies = F.sum(F.when(F.col("key") == START, F.col("times")))
-    predicted = (F.sum("times") - copies) / 2
-    return (
-        texts.mapInPandas(look_up, "text_id binary, keys array<long>, times array<int>")
-        .select("text_id", F.inline(F.arrays_zip("keys", "times")).alias("key", "times"))
-        .join(terms, "key", "left")
-        .groupBy("text_id")
-        .agg(F.exp(-F.sum(F.col("times") * F.coalesce("term", F.lit(0.0))) / predicted - math.log(unknown)).alias("perplexity"), (predicted / copies).alias("n"))
-        .where("n > 1")
-        .select("text_id", F.round("perplexity", 6).alias("perplexity"))
+class CommonTerms(NamedTuple):
+    """``keys`` in order with their ``terms``, and a bit for each remainder by
+    ``MAP_BITS`` that the key of another term has."""
+
+    keys: np.ndarray
+    terms: np.ndarray
+    others: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The term of each key, 0 without one, and which may be among the others."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        bit = keys & (MAP_BITS - 1)
+        return np.where(found, self.terms[at], 0.0), ~found & ((self.others[bit >> 6] >> (bit & 63)) & 1).astype(bool)
+
+
+def _split_terms(terms: DataFrame, most: int) -> tuple[CommonTerms, DataFrame]:
+    """The terms that occur at least so often, with the least power of two that
+    leaves no more than ``most``, and the table of the others."""
+    power = F.floor(F.log2("times")).cast("int")
+    sizes = {r["power"]: r["n"] for r in terms.groupBy(power.alias("power")).agg(F.count("*").alias("n")).collect()}
+    least, held = max(sizes, default=0) + 1, 0
+    while least > 0 and held + sizes.get(least - 1, 0) <= most:
+        least -= 1
+        held += sizes.get(least, 0)
+    common = terms.where(power >= least).select("key", "term").toPandas().sort_values("key")
+    others = terms.where(power < least).select("key", "term")
+    bit = F.col("key").bitwiseAND(F.lit(MAP_BITS - 1))
+    marks = others.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toPandas()
+    table = np.zeros(MAP_BITS >> 6, np.int64)
+    table[marks["at"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    if common.empty:
+        return CommonTerms(np.zeros(1, np.int64), np.zeros(1), table), others
+    return CommonTerms(common["key"].to_numpy(np.int64), common["term"].to_numpy(np.float64), table), others
+
+
+def add_perplexity(rows: DataFrame, terms: DataFrame, unknown: float, *, common_terms: int = COMMON_TERMS) -> DataFrame:
+    """``rows`` with ``perplexity`` in place of ``text``; null where a text has no words."""
+    common, others = _split_terms(terms, common_terms)
+    shared = rows.sparkSession.sparkContext.broadcast(common)
+
+    @F.pandas_udf("total double, predicted long, others array<long>")
+    def add_terms(texts: pd.Series) -> pd.DataFrame:
+        held = texts.tolist()
+        out = []
+        for first, last in slices(held):
+            line, starts = _lines(held[first:last])
+            pairs = np.append(_pair_keys(line), 0)
+            own, open_words = shared.value.look_up(line)
+            joint, open_pairs = shared.value.look_up(pairs)
+            ends = np.append(starts[1:], len(line)) - 1
+            joint[ends], open_pairs[ends] = 0.0, False
+            for total, start, end in zip(np.add.reduceat(own + joint, starts), starts, ends):
+                part = slice(start, end + 1)
+                out.append((total, end - start, np.concatenate([line[part][open_words[part]], pairs[part][open_pairs[part]]])))
+        return pd.DataFrame(out, columns=["total", "predicted", "others"])
+
+    kept = [c for c in rows.columns if c != "text"]
+    summed = settle(rows.select(*kept, add_terms("text").alias("sums"), F.monotonically_increasing_id().alias("row_number")), "known-terms")
+    rest = (
+        summed.select("row_number", F.explode("sums.others").alias("key"))
+        .join(others, "key")
+        .groupBy("row_number")
+        .agg(F.sum("term").alias("rest"))
+    )
+    log = -(F.col("sums.total") + F.coalesce("rest", F.lit(0.0))) / F.col("sums.predicted") - math.log(unknown)
+    return summed.join(rest, "row_number", "left").select(
+        *kept, F.when(F.col("sums.predicted") > 1, F.round(F.exp(log), 6)).alias("perplexity")
     )
 
 
@@ -116,20 +189,18 @@ def score_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.99
 
     The model learns from nine tenths of the trusted texts. The others, which it hasn't
     seen, set the thresholds: for each language the given quantile of their
-    perplexities, for one without any that of all. Without a threshold every text with
-    words is kept. Null, empty and blank texts have no perplexity and aren't kept."""
-    text_id = F.unhex(F.md5("text"))
+    perplexities. A language with too few of them to have such a quantile (200 for
+    0.995) gets that of all. Without a threshold every text with words is kept. Null,
+    empty and blank texts have no perplexity and aren't kept."""
     unseen = F.conv(F.substring(F.md5("text"), 1, 4), 16, 10).cast("int") % 10 == 0
     terms, unknown = train(trusted.where(~unseen))
-    texts = docs.select("text").unionByName(trusted.where(unseen).select("text")).where("text <> ''").select(text_id.alias("text_id"), "text")
-    scores = settle(perplexities(texts, terms, unknown), "perplexities")
+    known = settle(add_perplexity(trusted.where(unseen).select("lang", "text"), terms, unknown), "calibration")
     cut = F.percentile_approx("perplexity", quantile, 10_000)
-    known = settle(trusted.where(unseen).select("lang", text_id.alias("text_id")).join(scores, "text_id"), "calibration")
-    limits = known.groupBy(F.col("lang").alias("of")).agg(cut.alias("own"))
+    enough = F.count("perplexity") * (1 - quantile) >= 1 - 1e-9
+    limits = settle(known.groupBy(F.col("lang").alias("of")).agg(F.when(enough, cut).alias("own")), "thresholds")
     overall = known.agg(cut).first()[0]
     return (
-        docs.select("doc_id", "lang", text_id.alias("text_id"))
-        .join(scores, "text_id", "left")
+        add_perplexity(docs.select("doc_id", "lang", "text"), terms, unknown)
         .join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
         .withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
         .select("doc_id", "lang", "perplexity", "threshold",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userlake.llm import exact_duplicates, mixing, near_duplicates, perplexity, repeated_passages, sentencepiece_nbest, templates, toxicity
+from userlake.llm.settle import settle
 from userlake.sources.tables import table_path
 
 
@@ -82,7 +83,7 @@ def main_text_of_pages(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled as good."""
     docs = read(spark, root, "documents")
-    good = read(spark, root, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    good = settle(read(spark, root, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1"), "good-ids")
     return perplexity.score_quality(docs, docs.join(good, "doc_id", "left_semi"))
 
 

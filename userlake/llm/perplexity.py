@@ -137,15 +137,17 @@ def _split_terms(terms: DataFrame, most: int) -> tuple[CommonTerms, DataFrame]:
     while least > 0 and held + sizes.get(least - 1, 0) <= most:
         least -= 1
         held += sizes.get(least, 0)
-    common = terms.where(power >= least).select("key", "term").toPandas().sort_values("key")
+    common = terms.where(power >= least).select("key", "term").toArrow()
     others = terms.where(power < least).select("key", "term")
     bit = F.col("key").bitwiseAND(F.lit(MAP_BITS - 1))
-    marks = others.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toPandas()
+    marks = others.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toArrow()
     table = np.zeros(MAP_BITS >> 6, np.int64)
-    table[marks["at"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
-    if common.empty:
+    table[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    if not common.num_rows:
         return CommonTerms(np.zeros(1, np.int64), np.zeros(1), table), others
-    return CommonTerms(common["key"].to_numpy(np.int64), common["term"].to_numpy(np.float64), table), others
+    keys = common["key"].to_numpy()
+    order = np.argsort(keys)
+    return CommonTerms(keys[order], common["term"].to_numpy()[order], table), others
 
 
 def add_perplexity(rows: DataFrame, terms: DataFrame, unknown: float, *, common_terms: int = COMMON_TERMS) -> DataFrame:

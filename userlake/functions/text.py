@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +52,29 @@ def city_key(cidade: Column | str) -> Column:
     c = F.lower(F.translate(c, ACCENTED, PLAIN))
     c = F.trim(F.regexp_replace(c, r"\s+", " "))
     return F.regexp_replace(c, r"\s*[/-]\s*([a-z]{2})$", "/$1")
+
+
+@cache
+def _plain_letters() -> tuple[str, str]:
+    """All characters that canonical decomposition turns into one character and
+    non-spacing marks, and these single characters, in the same order."""
+    found = {}
+    for char in map(chr, (*range(0x80, 0xD800), *range(0xE000, 0x30000))):
+        plain = "".join(c for c in unicodedata.normalize("NFD", char) if unicodedata.category(c) != "Mn")
+        if len(plain) == 1 and plain != char:
+            found[char] = plain
+    return "".join(found), "".join(found.values())
+
+
+def city_identity(cidade: Column | str) -> Column:
+    """What all spellings of a city have in common: the text in lower case without
+    accents and white space, with a hyphen before a final state code read as
+    a slash. The same city with and without its state stays apart."""
+    c = F.translate(F.lower(_col(cidade)), *_plain_letters())
+    return F.regexp_replace(F.regexp_replace(c, r"(?U)[\p{Mn}\s]+", ""), r"-([a-z]{2})\z", "/$1")
+
+
+def address_key(email: Column | str) -> Column:
+    """Identity of an address across feeds: lower-cased, without surrounding white
+    space; NULL where nothing is left."""
+    return F.nullif(F.regexp_replace(F.lower(_col(email)), r"(?U)\A\s+|\s+\z", ""), F.lit(""))

@@ -1,5 +1,6 @@
 """DataFrame -> DataFrame transformations and reports."""
 
+from userlake.operators.accounts import linked_accounts
 from userlake.operators.dashboard import (
     city_counts,
     city_stats,
@@ -24,13 +25,17 @@ from userlake.operators.exports import (
     export_location_stats,
     export_orphan_rows,
     export_run_gaps,
+    feed_reconciliation,
 )
+from userlake.operators.history import user_history
 from userlake.operators.latest import latest_city_stats, latest_per_id
+from userlake.operators.masking import mask_registrations
 from userlake.operators.quality import (
     batch_lag_percentiles,
     batch_load_summary,
     changed_records,
     cities_without_state,
+    city_clean_stats,
     city_text_variants,
     duplicate_record_report,
     email_domain_counts,
@@ -44,6 +49,7 @@ from userlake.operators.responses import (
     parse_responses,
     response_count_mismatches,
     response_delivery_summary,
+    response_field_drift,
     response_quarantine,
 )
 from userlake.operators.sketches import (

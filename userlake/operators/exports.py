@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from userlake.functions import iso_date
+from userlake.functions import iso_date, utc_date
+from userlake.functions.text import address_key
 
 SUCCESS = "success"
 FAILED = "failed"
@@ -201,3 +202,32 @@ def export_location_stats(users: DataFrame, runs: DataFrame) -> DataFrame:
         )
         .orderBy("location")
     )
+
+
+def feed_reconciliation(records: DataFrame, users: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per e-mail address in the registrations or the kept exports: its distinct
+    ``user_ids``, its rows in either feed (``registrations``, ``exports``) and the dates
+    it was first and last seen. Blank addresses are ignored.
+
+    Both feeds are counted in one aggregation, first per address and id, so an
+    address with many rows is reduced in every task and nothing is joined."""
+    registered = records.select(
+        address_key("email").alias("address"), "id", F.lit(1).alias("r"), F.lit(0).alias("e"), utc_date("fetched_at").alias("day")
+    )
+    exported = daily_export_latest(users, runs).select(
+        address_key("email").alias("address"), F.lit(None).cast("bigint").alias("id"), F.lit(0).alias("r"), F.lit(1).alias("e"),
+        F.col("export_date").alias("day"),
+    )
+    per_id = (
+        registered.unionByName(exported)
+        .where(F.col("address").isNotNull())
+        .groupBy("address", "id")
+        .agg(F.sum("r").alias("r"), F.sum("e").alias("e"), F.min("day").alias("first"), F.max("day").alias("last"))
+    )
+    return per_id.groupBy("address").agg(
+        F.count("id").alias("user_ids"),
+        F.sum("r").alias("registrations"),
+        F.sum("e").alias("exports"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+    )

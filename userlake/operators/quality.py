@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlake.functions import (
@@ -23,6 +23,7 @@ from userlake.functions import (
     utc_date,
     whole_days_between,
 )
+from userlake.functions.text import city_identity
 from userlake.operators.enrich import DEFAULT_AS_OF
 
 RECORD_COLUMNS = (
@@ -209,23 +210,42 @@ def repeat_delivery_rate_by_day(df: DataFrame) -> DataFrame:
 
 
 def city_text_variants(df: DataFrame) -> DataFrame:
-    """Groups of two or more distinct city texts with the same loose identity
-    (:func:`userlake.functions.text.city_key`): ``city_key``, the sorted
-    ``variants``, their number and the rows they hold. Texts are first
-    reduced to one row each, so a group collects its distinct texts only."""
+    """City texts that share their loose identity
+    (:func:`userlake.functions.text.city_key`) with another text: ``city_key``,
+    ``cidade`` and its ``rows``, one row per text."""
     texts = (
         df.where(F.col("cidade").isNotNull())
         .groupBy("cidade")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("city_key", city_key("cidade"))
     )
     return (
-        texts.groupBy("city_key")
+        texts.withColumn("_texts", F.count(F.lit(1)).over(Window.partitionBy("city_key")))
+        .where(F.col("_texts") >= 2)
+        .select("city_key", "cidade", "rows")
+        .orderBy("city_key", F.col("rows").desc(), "cidade")
+    )
+
+
+def city_clean_stats(df: DataFrame) -> DataFrame:
+    """City statistics in which all spellings of a city
+    (:func:`userlake.functions.text.city_identity`) count as one: its most common
+    spelling (the first in code-point order of several), the number of
+    ``spellings``, the mean usable salary and the rows with an id. Rows are
+    first reduced to one per spelling."""
+    salary = F.when(~F.isnan("salario"), F.col("salario"))
+    spellings = (
+        df.where(F.col("cidade").isNotNull())
+        .groupBy("cidade")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("id").alias("ids"), F.sum(salary).alias("total"), F.count(salary).alias("paid"))
+    )
+    return (
+        spellings.groupBy(city_identity("cidade").alias("_city"))
         .agg(
-            F.sort_array(F.collect_list("cidade")).alias("variants"),
-            F.count(F.lit(1)).alias("texts"),
-            F.sum("n").alias("rows"),
+            F.min(F.struct(-F.col("n"), "cidade")).alias("_first"),
+            F.count(F.lit(1)).alias("spellings"),
+            F.try_divide(F.sum("total"), F.sum("paid")).alias("salario_medio"),
+            F.sum("ids").alias("total_usuarios"),
         )
-        .where(F.col("texts") >= 2)
-        .orderBy(F.col("rows").desc(), "city_key")
+        .select("_first.cidade", "spellings", "salario_medio", "total_usuarios")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from userlake import operators as ops
-from userlake.sources.tables import daily_users, export_runs
+from userlake.sources.tables import daily_users, export_runs, user_records
 
 
 def run_daily_export_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +38,7 @@ def run_export_key_date_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def run_export_location_stats(spark: SparkSession, root: str) -> DataFrame:
     return ops.export_location_stats(daily_users(spark, root), export_runs(spark, root))
+
+
+def run_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return ops.feed_reconciliation(user_records(spark, root), daily_users(spark, root), export_runs(spark, root))

@@ -6,6 +6,8 @@ and returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from userlake import operators as ops
@@ -162,3 +164,20 @@ def run_repeat_delivery_rate_by_day(spark: SparkSession, root: str) -> DataFrame
 
 def run_city_text_variants(spark: SparkSession, root: str) -> DataFrame:
     return ops.city_text_variants(_records(spark, root))
+
+
+def run_city_clean_stats(spark: SparkSession, root: str) -> DataFrame:
+    return ops.city_clean_stats(_records(spark, root))
+
+
+def run_user_history(spark: SparkSession, root: str) -> DataFrame:
+    return ops.user_history(_records(spark, root))
+
+
+def run_linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return ops.linked_accounts(_records(spark, root))
+
+
+def run_masked_registrations(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Without a ``secret`` a new one is drawn, and no later copy fits this one."""
+    return ops.mask_registrations(_records(spark, root), secret or secrets.token_hex(32))

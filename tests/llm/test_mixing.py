@@ -40,3 +40,17 @@ def test_odd_rows(spark):
     got = mix_documents(docs, {"source": F.col("source")})
     assert got.count() == 4 and got.where("probability IS NULL OR sampled IS NULL").count() == 0
     assert mix_documents(docs.limit(0), {"source": F.col("source")}).count() == 0
+
+
+def test_a_rare_cell_leaves_the_others_their_documents(spark):
+    docs = spark.range(20_001).select(
+        F.col("id").alias("doc_id"), F.lit("one two three").alias("text"),
+        F.when(F.col("id") == 20_000, "rare").when(F.col("id") % 10 < 8, "big").otherwise("small").alias("lang"),
+    )
+    got = mix_documents(docs, {"lang": F.col("lang")}, size=1.0)
+    assert got.where("sampled AND lang <> 'rare'").count() > 18_000
+    drawn = got.where("sampled").groupBy("lang").agg(F.sum(F.col("tokens") * F.col("repeats")).alias("n"))
+    counts = {r.lang: r.n for r in drawn.collect()}
+    wanted = {"big": 16_000**0.8, "small": 4_000**0.8, "rare": 1.0}
+    for lang, share in wanted.items():
+        assert counts[lang] == pytest.approx(60_003 * share / sum(wanted.values()), rel=0.02)

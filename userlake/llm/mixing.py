@@ -3,7 +3,7 @@
 Token weights of the cells that the margins span (say source x language x topic)
 are scaled to the target shares of one margin after the other until all hold.
 Documents are then sampled with probabilities in proportion to their cell's
-weight. Only DataFrame functions are used; the weights are a table of cells, and
+weight; where that asks for more than there is, they count several times. Only DataFrame functions are used; the weights are a table of cells, and
 no document is shuffled to fit them.
 """
 
@@ -61,31 +61,43 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], *, tolerance: float
 
 
 def mix_documents(
-    docs: DataFrame, margins: Mapping[str, Column], targets: Mapping[str, DataFrame] | None = None, *, power: float = 0.8, seed: int = 0
+    docs: DataFrame, margins: Mapping[str, Column], targets: Mapping[str, DataFrame] | None = None, *,
+    power: float = 0.8, size: float | None = None, seed: int = 0,
 ) -> DataFrame:
     """``docs`` with the columns ``tokens`` (words of ``text``), ``weight``,
-    ``probability`` and ``sampled``; columns of these names are replaced.
+    ``probability``, ``sampled`` and ``repeats``; columns of these names are replaced.
 
     ``margins`` names the columns to balance. Margins without a table in ``targets``
-    get ``tempered_targets`` with ``power``. The cell with the largest weight is
-    sampled whole and the others in proportion, the largest sample that meets the
-    targets in expectation. The choice depends on ``doc_id``, ``text`` and ``seed``
+    get ``tempered_targets`` with ``power``.
+
+    ``size`` is the number of tokens of the mixture, relative to those of ``docs``. Cells
+    that are too small for their part of it are sampled whole, and ``repeats`` says how
+    often each of their documents counts (1 elsewhere). Sampled documents that count so
+    often meet size and targets in expectation, and a rare cell changes little for the
+    others. Without ``size``, nothing is repeated: the cell with the largest weight is
+    sampled whole and the others in proportion, so one rare value can make the sample
+    small. The choice depends on ``doc_id``, ``text`` and ``seed``
     alone, so a rerun repeats it. Null and empty texts have no tokens; they take
     their cell's probability, or 0 in a cell without any token."""
-    docs = docs.drop("tokens", "weight", "probability", "sampled", "cell")
+    docs = docs.drop("tokens", "weight", "probability", "sampled", "repeats", "cell")
     marked = docs.withColumn("cell", F.struct(*[c.alias(name) for name, c in margins.items()])).withColumn(
         "tokens", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     )
     cells = settle(marked.groupBy("cell").agg(F.sum("tokens").alias("tokens")), "cells")
     wanted = {m: (targets or {}).get(m) for m in margins}
     wanted = {m: t if t is not None else tempered_targets(cells, m, power) for m, t in wanted.items()}
-    weights = rake(cells, wanted).select("cell", "weight")
-    largest = weights.agg(F.max("weight")).first()[0] or 1.0
+    weights = rake(cells, wanted)
+    if size is None:
+        once = F.max("weight")
+    else:
+        once = F.try_divide(F.sum(F.col("weight") * F.col("tokens")), F.sum("tokens") * F.lit(float(size)))
+    expected = F.col("weight") / (weights.agg(once).first()[0] or 1.0)
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return (
-        marked.join(settle(weights, "weights"), "cell", "left")
-        .withColumn("probability", F.col("weight") / largest)
+        marked.join(settle(weights.select("cell", "weight"), "weights"), "cell", "left")
+        .withColumn("probability", F.least(expected, F.lit(1.0)))
         .withColumn("sampled", chance < F.col("probability"))
+        .withColumn("repeats", F.greatest(expected, F.lit(1.0)))
         .drop("cell")
     )
 

@@ -52,15 +52,16 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with weights that even out sources, languages and text forms a little."""
+    """``docs`` with weights that even out sources, languages and text forms a little, in a
+    mixture of as many tokens as ``docs`` has."""
     margins = {"source": F.col("source"), "lang": F.col("lang"), "form": mixing.text_form(F.col("text"))}
-    return mixing.mix_documents(docs, margins)
+    return mixing.mix_documents(docs, margins, size=1.0)
 
 
 def mixture_weights(spark: SparkSession, root: str) -> DataFrame:
     """Weight, probability and draw of every document in the training mixture."""
     return mixed_documents(read(spark, root, "documents")).select(
-        "doc_id", "source", "lang", "tokens", "weight", "probability", "sampled"
+        "doc_id", "source", "lang", "tokens", "weight", "probability", "sampled", "repeats"
     )
 
 

@@ -184,9 +184,9 @@ def apply_changes(ids: Sequence[int], changes: Sequence[Change]) -> list[int]:
     return out
 
 
-def encode_documents(docs: DataFrame, lattice: PieceLattice, *, n: int = 4) -> DataFrame:
-    """Encodes the whole text of each row of ``docs`` (``doc_id``, ``text``; other
-    columns are ignored).
+def encode_documents(docs: DataFrame, lattice: PieceLattice, *, n: int = 4, carry: Sequence[str] = ()) -> DataFrame:
+    """Encodes the whole text of each row of ``docs`` (``doc_id``, ``text``; of the
+    other columns, those in ``carry`` are added to the result).
 
     Returns ``doc_id``, ``token_ids`` (the best segmentation), ``segmentations`` (the
     ``n`` best, best first: ``score`` and the changes that make it of ``token_ids``) and
@@ -205,10 +205,13 @@ def encode_documents(docs: DataFrame, lattice: PieceLattice, *, n: int = 4) -> D
                     "token_ids": [ids for ids, _ in found],
                     "segmentations": [[{"score": s, "changes": [c._asdict() for c in changes]} for s, changes in best] for _, best in found],
                     "round_trip": [model.decode(ids.tolist()) == (t or "") for (ids, _), t in zip(found, part["text"])],
+                    **{c: part[c] for c in carry},
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     changes = "array<struct<at: int, drop: int, ids: array<int>>>"
-    return docs.select("doc_id", "text").mapInPandas(
-        encode, f"doc_id {kind}, token_ids array<int>, segmentations array<struct<score: double, changes: {changes}>>, round_trip boolean"
+    carried = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
+    return docs.select("doc_id", "text", *carry).mapInPandas(
+        encode,
+        f"doc_id {kind}, token_ids array<int>, segmentations array<struct<score: double, changes: {changes}>>, round_trip boolean{carried}",
     )

@@ -20,3 +20,24 @@ def test_long_passages_stay_in_the_first_document_only(spark):
     assert by[50].n_removed == 0 and by[5].n_removed == 1
     assert "\n".join(chunks(rows[3][1])) == rows[3][1]
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_that_begin_inside_a_line(spark):
+    """Also where the first document with a part of a passage lacks the rest, where
+    lines are short, and where a text repeats itself without end."""
+    rng = random.Random(2)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    long, exact, short, lines = line(130), line(50), line(49), "\n".join(line(20) for _ in range(3))
+    part = " ".join(exact.split()[10:45])
+    own = [line(12) for _ in range(16)]
+    texts = [
+        f"{own[0]} {part} {own[1]}", f"{own[2]} {exact} {own[3]}", f"{own[4]} {exact} {own[5]}\nend",
+        f"{own[6]} {long}\n{own[7]}", f"{own[8]} {long} {own[9]}", f"{own[10]} {short} {own[11]}", f"{own[12]} {short} {own[13]}",
+        f"{own[14]}\n{lines}\n{own[15]}", f"{own[0]}\n{lines}\n{own[3]}", "la " * 500,
+    ]
+    got = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    want = list(texts)
+    want[2], want[4], want[8] = f"{own[4]} {own[5]}\nend", f"{own[8]} {own[9]}", f"{own[0]}\n{own[3]}"
+    want[9] = " ".join(["la"] * 50) + " "
+    assert [r.text for r in sorted(got)] == want
+    assert [r.n_removed for r in sorted(got)] == [0, 0, 1, 0, 1, 0, 0, 0, 1, 1]

@@ -1,93 +1,176 @@
-"""Removal of passages that repeat across documents.
+"""Removal of passages of fifty words or more that repeat across documents.
 
-A text is cut between lines where a rolling hash of the last two lines says so, and
-around lines of fifty words or more. Cuts depend on nearby lines alone, so a passage
-gives the same chunks wherever it stands. Chunks of several lines, or of one such long
-line, are removed from all places but the first.
+A passage may start and end anywhere, also inside a line. Among the runs of 16 words,
+those with the least hash of 35 neighbours are anchors. Each 50 words hold one, chosen
+by these words alone, so equal passages have equal anchors wherever they stand.
+
+An anchor's surroundings are all runs of 50 words around it. Where they occur again as a
+whole, they go at once. Where only the anchor does, each of their runs of 50 words is
+looked up on its own, which gives the true edges of a passage.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from userlake.llm.words import hash_words, mix, slices
 from userlake.settle import settle
 
-LONG_LINE = 50
-_EVERY = 4
+PASSAGE = 50
+_ANCHOR = 16
+_NEIGHBOURS = PASSAGE - _ANCHOR + 1
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+_WORD = re.compile("[^\t-\r ]+")
 
 
 def chunks(text: str | None) -> list[str]:
-    """The chunks of a text; joined by line feeds they are the text again."""
-    out: list[list[str]] = [[]]
-    before = 0
-    for line in (text or "").split("\n"):
-        own = zlib.crc32(line.encode("utf-8", "surrogatepass"))
-        long = len(line.split()) >= LONG_LINE
-        if long and out[-1]:
-            out.append([])
-        out[-1].append(line)
-        if long or (own * 31 + before) * 0x9E3779B1 % (1 << 32) >> 16 & (_EVERY - 1) == 0:
-            out.append([])
-        before = own
-    return ["\n".join(c) for c in out if c]
-
-
-def _is_passage(chunk: str) -> bool:
-    return "\n" in chunk.strip() or len(chunk.split()) >= LONG_LINE
+    """The lines of a text; joined by line feeds they are the text again."""
+    return (text or "").split("\n")
+
+
+def _bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``data`` start and end."""
+    codes = np.frombuffer(data, np.uint8)
+    inside = np.zeros(len(codes) + 2, np.int8)
+    inside[1:-1] = (codes != 32) & ((codes < 9) | (codes > 13))
+    step = np.diff(inside)
+    return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
+
+
+def _over(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or largest of each ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors among at least ``PASSAGE`` words."""
+    runs, length = words, 1
+    while length < _ANCHOR:
+        runs = mix(runs[:-length] * _STEP + runs[length:])
+        length *= 2
+    least = _over(np.minimum, runs, _NEIGHBOURS)
+    at = np.flatnonzero(_over(np.maximum, np.pad(least, _NEIGHBOURS - 1), _NEIGHBOURS) == runs)
+    return at, runs[at].view(np.int64)
+
+
+def _without(text: str, places: list) -> tuple[str, int]:
+    """``text`` without the words in ``places``, and the number of gaps. Lines that lose
+    all their words go too."""
+    gone = np.zeros(len(text) // 2 + 2, bool)
+    for place in places:
+        gone[place["start"] : place["stop"]] = True
+    lines, at = [], 0
+    for line in chunks(text):
+        words = list(_WORD.finditer(line))
+        lost = gone[at : at + len(words)]
+        at += len(words)
+        if not lost.any():
+            lines.append(line)
+        elif not lost.all():
+            ends = [0, *(w.end() for w in words)]
+            kept = "".join(line[ends[k] : ends[k + 1]] for k in np.flatnonzero(~lost))
+            lines.append((kept.lstrip() if lost[0] else kept) + line[ends[-1] :])
+    return "\n".join(lines), int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``; other columns are ignored) without repeated passages:
-    ``doc_id``, ``text`` and ``n_removed``, the number of chunks taken out.
+    ``doc_id``, ``text`` and ``n_removed``, the number of places where words were taken out.
 
-    A passage stays where ``doc_id`` is least, and there at its first place. Chunks are
-    grouped by hash and text, so Spark compares their bytes. Rows that repeat ``doc_id``
-    and text count as one document. Rows without ``doc_id`` neither lose nor claim
-    passages. Null and empty texts stay as they are."""
+    A run of ``PASSAGE`` words, with the white space between them, stays where ``doc_id`` is
+    least, and there at its first place; a run that overlaps its own first place loses only
+    what goes beyond. Rows that repeat ``doc_id`` and text count as one document. Rows
+    without ``doc_id`` neither lose nor claim passages. Null and empty texts stay as they
+    are."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    place = f"doc_id {kind}, version long, start int, stop int"
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for first, last in slices(texts):
+                words = hash_words(texts[first:last])
+                rows: list[tuple] = []
+                for i in np.flatnonzero(np.diff(words.ends) >= PASSAGE):
+                    data = texts[first + i].encode("utf-8", "surrogatepass")
+                    starts, ends = _bounds(data)
+                    at, names = _anchors(words.hashes[words.ends[i] : words.ends[i + 1]])
+                    begin = np.maximum(at - _NEIGHBOURS + 1, 0)
+                    stop = np.minimum(at + PASSAGE, len(starts))
+                    held = [blake2b(data[a:b], digest_size=8).digest() for a, b in zip(starts[begin].tolist(), ends[stop - 1].tolist())]
+                    own = batch["doc_id"].iloc[first + i], batch["version"].iloc[first + i]
+                    rows += ((*own, *r) for r in zip(begin.tolist(), stop.tolist(), names.tolist(), np.frombuffer(b"".join(held), np.int64).tolist()))
+                yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "stop", "anchor", "around"])
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (i, md5, at, c)
-                for i, md5, text in zip(batch["doc_id"], batch["md5"], batch["text"])
-                for at, c in enumerate(chunks(text))
-                if _is_passage(c)
-            ]
-            yield pd.DataFrame(rows, columns=["doc_id", "md5", "at", "chunk"])
+            for doc_id, version, text, spans in zip(batch["doc_id"], batch["version"], batch["text"], batch["spans"]):
+                data = text.encode("utf-8", "surrogatepass")
+                starts, ends = _bounds(data)
+                asked = np.zeros(len(starts), bool)
+                for span in spans:
+                    asked[span["start"] : span["stop"] - PASSAGE + 1] = True
+                at = np.flatnonzero(asked)
+                held = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(starts[at].tolist(), ends[at + PASSAGE - 1].tolist())]
+                names = np.frombuffer(b"".join(held), np.int64).reshape(-1, 2)
+                yield pd.DataFrame(
+                    {"doc_id": doc_id, "version": version, "start": at, "stop": at + PASSAGE, "anchor": names[:, 0], "around": names[:, 1]}
+                )
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, counts = [], []
-            for text, places in zip(batch["text"], batch["places"]):
-                gone = set() if places is None else set(places)
-                texts.append("\n".join(c for at, c in enumerate(chunks(text)) if at not in gone) if gone else text)
-                counts.append(len(gone))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "n_removed": counts})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    marked = docs.select("doc_id", F.md5("text").alias("md5"), "text")
-    found = marked.where("doc_id IS NOT NULL").mapInPandas(cut, f"doc_id {kind}, md5 string, at int, chunk string")
-    found = found.withColumn("hash", F.unhex(F.sha2("chunk", 256)))
-    repeated = settle(
-        found.groupBy("hash", "chunk")
-        .agg(F.min(F.struct("doc_id", "md5", "at")).alias("first"), F.count("*").alias("times"))
+            found = [(t, 0) if p is None else _without(t, p) for t, p in zip(batch["text"], batch["places"])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [t for t, _ in found], "n_removed": [n for _, n in found]})
+
+    def with_first(found: DataFrame, name: str, at_least: int) -> DataFrame:
+        """Rows whose hashes occur ``at_least`` so often, with their first place."""
+        first = F.min(F.struct("doc_id", "version", "start", "stop")).alias("first")
+        firsts = found.groupBy("anchor", "around").agg(first, F.count("*").alias("times")).where(F.col("times") >= at_least).drop("times")
+        return settle(found.join(settle(firsts, f"first-{name}"), ["anchor", "around"]), name)
+
+    def repeats(placed: DataFrame) -> DataFrame:
+        same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+        start = F.when(same, F.greatest("start", "first.stop")).otherwise(F.col("start"))
+        return placed.where(~same | (F.col("start") != F.col("first.start"))).select("doc_id", "version", start.alias("start"), "stop")
+
+    marked = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    anchors = settle(
+        marked.where("doc_id IS NOT NULL").mapInPandas(surroundings, f"{place}, anchor long, around long"), "anchors"
+    )
+    shared = settle(
+        anchors.groupBy("anchor")
+        .agg(F.count("*").alias("times"), (F.min("around") < F.max("around")).alias("differ"))
         .where("times > 1")
-        .select("hash", "first"),
-        "repeated",
+        .select("anchor", "differ"),
+        "shared-anchors",
+    )
+    whole = with_first(settle(anchors.join(shared, "anchor"), "shared"), "surroundings", 1)
+    spans = settle(
+        whole.where("differ AND doc_id = first.doc_id AND version = first.version AND start = first.start")
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set(F.struct("start", "stop")).alias("spans")),
+        "spans",
     )
+    single = settle(marked.join(spans, ["doc_id", "version"]).mapInPandas(runs, f"{place}, anchor long, around long"), "runs")
     places = settle(
-        found.select("hash", F.struct("doc_id", "md5", "at").alias("here"))
-        .join(repeated, "hash")
-        .where("here <> first")
-        .groupBy("here.doc_id", "here.md5")
-        .agg(F.collect_set("here.at").alias("places")),
+        repeats(whole)
+        .unionByName(repeats(with_first(single, "repeated-runs", 2)))
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set(F.struct("start", "stop")).alias("places")),
         "places",
     )
-    return marked.join(places, ["doc_id", "md5"], "left").select("doc_id", "text", "places").mapInPandas(
+    return marked.join(places, ["doc_id", "version"], "left").select("doc_id", "text", "places").mapInPandas(
         remove, f"doc_id {kind}, text string, n_removed int"
     )

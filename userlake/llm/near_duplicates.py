@@ -267,12 +267,12 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85, tables: int = 8
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, percent: int = 85) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, *, percent: int = 85, tables: int = 8) -> DataFrame:
     """``docs`` with one document of each group, that with the least ``doc_id``,
     and every document without words. Of several rows under the kept ``doc_id``
     that with the least MD5 of its text stays; rows repeated whole all stay, as
     they are one document to this function (see ``exact_duplicates``)."""
-    groups = settle(near_duplicate_groups(docs, percent=percent), "membership")
+    groups = settle(near_duplicate_groups(docs, percent=percent, tables=tables), "membership")
     kept = (
         groups.where("n_shingles > 0")
         .groupBy("component_id")

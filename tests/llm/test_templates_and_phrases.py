@@ -28,6 +28,13 @@ def test_article_without_template_and_marked_parts(spark):
         assert extract_main_text(pages.limit(0), in_memory=in_memory).count() == 0
 
 
+def test_copies_of_a_page_keep_a_body_in_a_div(spark):
+    html = "<body><div>Site</div><{0}><h1>Head</h1><div>Whole <p>story</div></{0}></body>"
+    rows = [(i, f"http://{tag}.example/?from={i}", html.format(tag)) for tag in ("article", "main") for i in range(6)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["Head Whole story"] * 12
+
+
 def test_equal_passages_share_phrases_at_any_offset():
     rng = random.Random(1)
     passage = "".join(rng.choice("abcdefgh ") for _ in range(4000))

@@ -105,6 +105,28 @@ def _each(element: Element) -> Iterator[Element]:
             yield from _each(part)
 
 
+def _outermost(element: Element, tag: str) -> Iterator[Element]:
+    for part in element.parts:
+        if isinstance(part, Element):
+            if part.tag == tag:
+                yield part
+            else:
+                yield from _outermost(part, tag)
+
+
+def _articles_of(page: Element) -> dict[int, int]:
+    """The hash of each structural element of the page, with that of the article (or main
+    part, where there is no article) that holds it, or 0 outside."""
+    found: dict[int, Element] = {}
+    subtree_hashes(page, found)
+    articles = dict.fromkeys(found, 0)
+    for article in list(_outermost(page, "article")) or list(_outermost(page, "main")):
+        inside: dict[int, Element] = {}
+        own = int.from_bytes(subtree_hashes(article, inside), "little", signed=True)
+        articles.update(dict.fromkeys(inside, own))
+    return articles
+
+
 def _is_marked(element: Element) -> bool:
     return bool(element.marks) and not _MARKS.isdisjoint(re.split(r"[^a-z]+", element.marks.lower()))
 
@@ -149,7 +171,8 @@ def extract_main_text(pages: DataFrame, *, min_pages: int = 5, in_memory: int =
     columns are ignored): ``page_id``, ``url``, ``text``.
 
     An element is template if it recurs on ``min_pages`` pages of its host, but not if
-    it holds a headline or an article: copies of a page keep their text. Up to
+    it holds a headline or an article. Inside articles, different articles count instead of
+    pages: copies of a page keep their text. Up to
     ``in_memory`` template hashes go to all tasks as 8 bytes each; more are joined to
     the pages that hold them. Null, empty and broken pages give what text there is, or
     an empty string. Pages without a host form one site. Repeated rows are all kept and
@@ -157,17 +180,15 @@ def extract_main_text(pages: DataFrame, *, min_pages: int = 5, in_memory: int =
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for html in batch["html"]:
-                own: dict[int, Element] = {}
-                subtree_hashes(parse(html), own)
-                found.append(list(own))
-            yield pd.DataFrame({"host": batch["host"], "hash": found}).explode("hash").dropna()
+            found = [(host, *pair) for host, html in zip(batch["host"], batch["html"]) for pair in _articles_of(parse(html)).items()]
+            yield pd.DataFrame(found, columns=["host", "hash", "article"])
 
     placed = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
     templates = settle(
-        placed.select("host", "html").mapInPandas(hashes, "host string, hash long")
-        .groupBy("host", "hash").count().where(F.col("count") >= min_pages)
+        placed.select("host", "html").mapInPandas(hashes, "host string, hash long, article long")
+        .groupBy("host", "hash")
+        .agg((F.count(F.when(F.col("article") == 0, 1)) + F.count_distinct(F.when(F.col("article") != 0, F.col("article")))).alias("count"))
+        .where(F.col("count") >= min_pages)
         .select(F.xxhash64("host", "hash").alias("template"), "host", "hash"),
         "templates",
     )

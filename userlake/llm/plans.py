@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userlake.llm import exact_duplicates, mixing, near_duplicates, perplexity, repeated_passages, sentencepiece_nbest, templates, toxicity
+from userlake.llm import divergence, exact_duplicates, fill_in_middle, mixing, near_duplicates, perplexity, repeated_passages, sentencepiece_nbest, templates, toxicity
 from userlake.settle import settle
 from userlake.sources.tables import table_path
 
@@ -91,3 +91,17 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return repeated_passages.drop_repeated_passages(read(spark, root, "documents"))
+
+
+def divergence_of_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between all sources of each language, and each source's typical terms."""
+    return divergence.source_divergence(read(spark, root, "documents"))
+
+
+def filled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-middle text and of the text restored from it."""
+    filled = fill_in_middle.fill_in_middle(read(spark, root, "documents"))
+    restored = fill_in_middle.restore(filled.withColumn("output_sha256", F.sha2("output", 256)))
+    return restored.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256")
+    )

@@ -40,7 +40,8 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def frames() -> Iterator[pd.DataFrame]:
         for (lang, source), (times, docs) in held.items():
             terms = [t.decode("utf-8", "replace") for t in times]
-            yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "n": list(times.values()), "docs": [docs[t] for t in times]})
+            if terms:
+                yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "n": list(times.values()), "docs": [docs[t] for t in times]})
         held.clear()
 
     size = 0

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userlake.llm import divergence, exact_duplicates, fill_in_middle, mixing, near_duplicates, perplexity, repeated_passages, sentencepiece_nbest, templates, toxicity
+from userlake.llm import divergence, exact_duplicates, fill_in_middle, mixing, near_duplicates, parity_join, perplexity, repeated_passages, sentencepiece_nbest, templates, toxicity
 from userlake.settle import settle
 from userlake.sources.tables import table_path
 
@@ -105,3 +105,8 @@ def filled_documents(spark: SparkSession, root: str) -> DataFrame:
     return restored.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256")
     )
+
+
+def similar_groups_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 per cent of their four-word shingles."""
+    return parity_join.similar_documents(read(spark, root, "documents"), percent=85, words=4).drop("text_md5")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from userlake.llm.linked_sets import connecting_links
-from userlake.llm.parity_join import similar_documents, size_bands, sketch_keys
+from userlake.llm.parity_join import candidate_families, plain_sketch, similar_documents, size_bands, sketch_keys
 
 
 def shingles(text, width):
@@ -48,6 +48,20 @@ def test_similar_sets_share_a_key(percent):
             assert len({band for band in size_bands(size, percent)} & {band for band in size_bands(other, percent)})
 
 
+def test_families_hold_all_similar_sets():
+    rng = np.random.default_rng(6)
+    sets = []
+    for size in (3, 20, 60, 63, 66, 130, 500):
+        base = rng.integers(0, 1 << 62, size).astype(np.uint64)
+        for _ in range(12):
+            kept = base[rng.random(size) > 0.04]
+            sets.append(np.unique(np.append(kept, rng.integers(0, 1 << 62, size // 25).astype(np.uint64))))
+    family = candidate_families(np.array([len(s) for s in sets]), [plain_sketch(s) for s in sets], 85)
+    links = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b))}
+    assert len(links) > 200 and all(family[i] == family[j] for i, j in links)
+    assert len(set(family)) >= 7
+
+
 def test_links_connect_what_all_pairs_connect():
     rng = np.random.default_rng(2)
     for percent in (80, 85):

@@ -73,8 +73,16 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, in
     return found
 
 
-def _groups(buckets: DataFrame) -> DataFrame:
-    """Members of the buckets with the same pivot, the pivot included."""
+def with_sizes(members: DataFrame) -> DataFrame:
+    """``members`` (``pivot``, ``set_id``, ``n_shingles``, ``lead``) with the size of each pivot's
+    group: ``members``, their shingles in ``total`` and ``least``, those of the smallest."""
+    size = [F.count("*").alias("members"), F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("least")]
+    return settle(members.join(settle(members.groupBy("pivot").agg(*size), "sizes"), "pivot"), "groups")
+
+
+def bucket_groups(buckets: DataFrame) -> DataFrame:
+    """Members of the ``buckets`` (``bucket``, ``set_id``, ``n_shingles``, ``lead``) with the same
+    pivot, that with the least ``lead``. The pivot is a member, too."""
     pivots = settle(
         buckets.groupBy("bucket")
         .agg(F.min(F.struct("lead", "set_id")).alias("first"), F.count("*").alias("size"))
@@ -82,9 +90,7 @@ def _groups(buckets: DataFrame) -> DataFrame:
         .select("bucket", F.col("first.set_id").alias("pivot")),
         "pivots",
     )
-    members = settle(buckets.join(pivots, "bucket").select("pivot", "set_id", "n_shingles", "lead").distinct(), "members")
-    sizes = settle(members.groupBy("pivot").agg(F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("least")), "sizes")
-    return settle(members.join(sizes, "pivot"), "groups")
+    return with_sizes(settle(buckets.join(pivots, "bucket").select("pivot", "set_id", "n_shingles", "lead").distinct(), "members"))
 
 
 def _in_blocks(groups: DataFrame, in_task: int) -> DataFrame:
@@ -180,7 +186,8 @@ def _next_buckets(compared: DataFrame) -> DataFrame:
 
 def distinct_sets(signed: DataFrame, *carried: str) -> DataFrame:
     """The distinct shingle sets of ``signed`` (``doc_id``, ``text_md5``, ``set_id``, ``n_shingles``) with
-    the first document that has each, the number of ``copies`` and the columns ``carried``."""
+    the first document that has each, how many ``copies`` do, a ``number`` of their own and the
+    columns ``carried``."""
     return settle(
         signed.where("set_id IS NOT NULL")
         .groupBy("set_id")
@@ -188,20 +195,20 @@ def distinct_sets(signed: DataFrame, *carried: str) -> DataFrame:
             F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_md5")).alias("first"),
             F.count("*").alias("copies"),
             *[F.first(c).alias(c) for c in ("n_shingles", *carried)],
-        ),
+        )
+        .withColumn("number", F.monotonically_increasing_id()),
         "sets",
     )
 
 
-def group_linked(docs: DataFrame, signed: DataFrame, sets: DataFrame, buckets: DataFrame, *, percent: int, words: int, in_task: int) -> DataFrame:
+def group_linked(docs: DataFrame, signed: DataFrame, sets: DataFrame, groups: DataFrame, *, percent: int, words: int, in_task: int) -> DataFrame:
     """Groups of documents connected by links of at least ``percent`` per cent similarity:
     ``doc_id``, ``text_md5``, ``n_shingles`` and ``component_id``, the least ``doc_id`` of the group.
 
     ``signed`` names the set of ``words``-word shingles of each row of ``docs``, ``sets`` are its
-    distinct sets (see ``distinct_sets``), and every two that are to be linked must share one
-    of ``buckets`` (``bucket``, ``set_id``, ``n_shingles`` and ``lead``, by which pivots are chosen).
+    distinct sets (see ``distinct_sets``), and every two that are to be linked must be in one
+    of ``groups`` (see ``bucket_groups``).
     Groups of at most ``in_task`` shingles in total are compared whole in one task."""
-    groups = _groups(buckets)
     named = groups.select("set_id").distinct()
     wanted = sets.join(named, "set_id").select("set_id", F.col("first.doc_id").alias("id"), F.col("first.text_md5").alias("md5"))
     texts = settle(
@@ -218,7 +225,7 @@ def group_linked(docs: DataFrame, signed: DataFrame, sets: DataFrame, buckets: D
         links.append(settle(_linked_inside(groups.where(F.col("total") <= in_task), texts, percent, words), "links"))
         compared = settle(_compared(groups.where(F.col("total") > in_task), texts, percent, words), "compared")
         links.append(compared.where("linked").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")))
-        groups = _groups(_next_buckets(compared))
+        groups = bucket_groups(_next_buckets(compared))
     if not groups.isEmpty():
         links.append(settle(_linked_inside(_in_blocks(groups, in_task), texts, percent, words), "links"))
     named_sets = sets.select("set_id", F.col("first.doc_id").alias("id"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from userlake.llm.linked_sets import distinct_sets, group_linked
+from userlake.llm.linked_sets import bucket_groups, distinct_sets, group_linked
 from userlake.llm.shingles import HalfKeys, shingle_sets
 from userlake.settle import settle
 
@@ -86,7 +86,7 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85, tables: int = 8
     more similar ones more surely."""
     signed = settle(_signatures(docs, HalfKeys(tables, rows)), "signatures")
     sets = distinct_sets(signed, "left_keys", "right_keys")
-    return group_linked(docs, signed, sets, _buckets(sets), percent=percent, words=SHINGLE_WORDS, in_task=in_task)
+    return group_linked(docs, signed, sets, bucket_groups(_buckets(sets)), percent=percent, words=SHINGLE_WORDS, in_task=in_task)
 
 
 def drop_near_duplicates(docs: DataFrame, *, percent: int = 85, tables: int = 8) -> DataFrame:

@@ -11,6 +11,10 @@ size; one near the upper end of its band is also sketched for the next. A word o
 says nothing and would be shared by many, so the sketch has some words to spare. A set that
 has more zeros than that is sketched again with another hash function, to meet others that
 had too many as well; the last sketch also uses its zeros.
+
+Sets that only share a passage may have a word in common, too. So before any text is read,
+those that meet are compared by a plain sketch of about a bit for each shingle. It is enough
+to tell nearly all pairs that can't be similar. What is left are families of candidates.
 """
 
 from __future__ import annotations
@@ -23,12 +27,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from userlake.llm.linked_sets import distinct_sets, group_linked
+from userlake.llm.linked_sets import bucket_groups, distinct_sets, group_linked, with_sizes
 from userlake.llm.shingles import shingle_sets
 from userlake.llm.words import mix
 from userlake.settle import settle
 
 SKETCHES = 4
+#: Larger groups aren't split by their sketches.
+_MOST_COMPARED = 4096
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
@@ -43,9 +49,8 @@ def size_bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
         least = largest + 1
 
 
-def sketch(shingles: np.ndarray, words: int, seed: int) -> np.ndarray:
-    """``words`` 64-bit words in which each shingle has flipped one bit."""
-    hashes = mix(shingles + np.uint64(seed << 32 | words))
+def sketch(hashes: np.ndarray, words: int) -> np.ndarray:
+    """``words`` 64-bit words in which each hash has flipped one bit."""
     out = np.zeros(words, np.uint64)
     np.bitwise_xor.at(out, ((hashes >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).astype(np.int64), _BITS[hashes & np.uint64(63)])
     return out
@@ -60,7 +65,7 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             continue
         words = differ + 2 + differ // 16
         for seed in range(SKETCHES):
-            found = sketch(shingles, words, seed)
+            found = sketch(mix(shingles + np.uint64(seed << 32 | words)), words)
             name = mix(np.arange(words, dtype=np.uint64) + np.uint64(seed << 56 | largest << 24))
             used = (found != 0) | (seed == SKETCHES - 1)
             keys.append(mix(found + name)[used])
@@ -69,9 +74,75 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def plain_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch of at least a bit for each shingle, a power of two in all."""
+    return sketch(mix(shingles), 1 << max(0, int(len(shingles) - 1).bit_length() - 6))
+
+
+def candidate_families(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one of its family. Two sets whose plain sketches don't rule
+    out a similarity of ``percent`` per cent are in one family.
+
+    The halves of a sketch, one upon the other, are the sketch of half the size, so sets
+    of different sizes can be compared."""
+    family = np.arange(len(sizes))
+    lengths = np.array([len(s) for s in sketches])
+    for length in np.unique(lengths):
+        own, wider = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        members = np.append(own, wider)
+        bits = np.stack([sketches[i] if lengths[i] == length else sketches[i][::2] ^ sketches[i][1::2] for i in members])
+        for at, one in enumerate(own):
+            others = members[at + 1 :]
+            near = np.abs(sizes[others] - sizes[one]) * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[one])
+            near &= family[others] != family[one]
+            if near.any():
+                others = others[near]
+                differ = np.bitwise_count(bits[at + 1 :][near] ^ bits[at]).sum(axis=1, dtype=np.int64)
+                for other in others[differ * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[one])]:
+                    a, b = sorted((family[one], family[other]))
+                    family[family == b] = a
+    return family
+
+
+def _families(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``groups`` split into families, each under its first member."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def families(rows: pd.DataFrame) -> pd.DataFrame:
+            sketches = [np.frombuffer(p, np.uint64) for p in rows["parity"]]
+            rows = rows.assign(pivot=rows["set_id"].to_numpy()[candidate_families(rows["n_shingles"].to_numpy(), sketches, percent)])
+            return rows[rows["pivot"].duplicated(keep=False)].drop(columns="parity")
+
+        held = []
+        for batch in batches:
+            ends = [*np.flatnonzero(batch["pivot"].to_numpy()[1:] != batch["pivot"].to_numpy()[:-1]) + 1, len(batch)]
+            for start, end in zip([0, *ends], ends):
+                part = batch.iloc[start:end]
+                if held and len(part) and held[0]["pivot"].iloc[0] != part["pivot"].iloc[0]:
+                    yield families(pd.concat(held))
+                    held = []
+                if len(part):
+                    held.append(part)
+        if held:
+            yield families(pd.concat(held))
+
+    members = groups.select("pivot", "set_id", "n_shingles", "lead")
+    split_up = (
+        groups.where(F.col("members") <= _MOST_COMPARED)
+        .select(members.columns)
+        .join(sets.select("set_id", "parity"), "set_id")
+        .repartition("pivot")
+        .sortWithinPartitions("pivot", "set_id")
+        .select(*members.columns, "parity")
+        .mapInPandas(split, "pivot binary, set_id binary, n_shingles long, lead long")
+    )
+    large = groups.where(F.col("members") > _MOST_COMPARED).select(members.columns)
+    return with_sizes(settle(split_up.unionByName(large).distinct(), "families"))
+
+
 def _sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document the size and a 128-bit name of its shingle set, and the sketch keys.
-    Without words, the last two are null."""
+    """Per document the size and a 128-bit name of its shingle set, its plain sketch and the
+    keys of the others. Without words, the last three are null."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -79,21 +150,23 @@ def _sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield batch.assign(
                 n_shingles=[len(s) for s in sets],
                 set_id=[hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets],
+                parity=[plain_sketch(s).tobytes() if len(s) else None for s in sets],
                 keys=[sketch_keys(s, percent).view(np.int64) if len(s) else None for s in sets],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_md5 string, n_shingles long, set_id binary, keys array<long>"
+    schema = f"doc_id {kind}, text_md5 string, n_shingles long, set_id binary, parity binary, keys array<long>"
     return docs.select("doc_id", F.md5("text").alias("text_md5"), "text").mapInPandas(run, schema)
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
     """The sets by the keys they share with others. Sets with the most company come first
     in ``lead``, usually the origin of a family of copies."""
-    common = settle(sets.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "common-keys")
-    met = sets.select("set_id", "n_shingles", F.explode("keys").alias("key")).join(common, "key")
-    met = settle(met.groupBy("set_id", "n_shingles").agg((-F.sum("times")).alias("lead"), F.collect_set("key").alias("keys")), "met")
-    return met.select(F.explode("keys").alias("bucket"), "set_id", "n_shingles", "lead")
+    keys = sets.select("number", F.explode("keys").alias("key"))
+    common = settle(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "common-keys")
+    met = keys.join(common, "key").groupBy("number").agg((-F.sum("times")).alias("lead"), F.collect_set("key").alias("met"))
+    met = settle(met.join(sets.select("number", "set_id", "n_shingles"), "number"), "met")
+    return met.select(F.explode("met").alias("bucket"), "set_id", "n_shingles", "lead")
 
 
 def similar_documents(docs: DataFrame, *, percent: int = 80, words: int = 5, in_task: int = 1 << 16) -> DataFrame:
@@ -108,5 +181,6 @@ def similar_documents(docs: DataFrame, *, percent: int = 80, words: int = 5, in_
     none and stand alone, each under its own ``doc_id``. Rows repeated whole, or with equal
     words, are in one group. A null ``doc_id`` never names a group that has another."""
     signed = settle(_sketched(docs, words, percent), "sketches")
-    sets = distinct_sets(signed, "keys")
-    return group_linked(docs, signed, sets, _buckets(sets), percent=percent, words=words, in_task=in_task)
+    sets = distinct_sets(signed, "parity", "keys")
+    groups = _families(bucket_groups(_buckets(sets)), sets, percent)
+    return group_linked(docs, signed.drop("parity", "keys"), sets, groups, percent=percent, words=words, in_task=in_task)

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from userlake.schemas import DAILY_USERS, USER_RECORDS
-from userlake.sources.generate import generate_daily_users, generate_export_days, generate_registrations
+from userlake.sources.generate import (
+    POOL_BUCKETS,
+    build_pools,
+    draw,
+    generate_daily_users,
+    generate_export_days,
+    generate_registrations,
+)
 
 FETCHED = dt.datetime(2024, 6, 1)
 
@@ -88,3 +95,16 @@ def test_generators_validate_inputs(spark, records_source, daily_source):
         generate_registrations(spark, records_source.where("id = 2"), 5)
     with pytest.raises(ValueError, match="no usable"):
         generate_daily_users(spark, daily_source.where("name = ''"), 5)
+
+
+def test_draws_cover_every_value_of_a_large_pool(spark):
+    """Positions lead to the value they name: as many rows as values, drawn in order."""
+    values = spark.range(5000).select(F.concat(F.lit("v"), "id").alias("word"))
+    pools = build_pools(values, {"word": (F.col("word"), F.lit(True))})
+    assert pools.sizes == {"word": 5000}
+    places = pools.places.collect()
+    assert len({(r.b, r.start, r.stop) for r in places}) == pools.values.select("b").distinct().count()
+    assert len(places) < 3 * POOL_BUCKETS
+    drawn = draw(spark.range(60_000), pools, "1", "word")
+    assert drawn.count() == 60_000
+    assert drawn.select("word").distinct().count() > 4990

@@ -102,6 +102,20 @@ def test_backfill_resumes_without_losing_or_doubling_days(spark, scratch):
     assert_same_rows(read_daily_partitions(spark, fresh, schema).collect(), back.collect())
 
 
+def test_a_half_written_day_is_made_again(spark, scratch):
+    """A folder that isn't in the list of finished days is replaced; a listed one stays."""
+    src = _daily_source(spark)
+    root, whole = os.path.join(scratch, "stopped"), os.path.join(scratch, "whole")
+    backfill_daily_exports(spark, src, whole, "2024-01-01", "2024-01-03", 6, seed=2)
+    backfill_daily_exports(spark, src, root, "2024-01-01", "2024-01-01", 6, seed=2)
+    half = spark.read.option("header", True).csv(f"{whole}/run_date=2024-01-02").limit(2)
+    half.write.option("header", True).csv(f"{root}/run_date=2024-01-02")
+    made = backfill_daily_exports(spark, src, root, "2024-01-01", "2024-01-03", 6, seed=2)
+    assert [d.day for d in made] == [2, 3]
+    read = lambda r: spark.read.option("header", True).csv(r).collect()
+    assert_same_rows(read(root), read(whole))
+
+
 def test_run_etl_and_single_day_partition(spark, scratch):
     records = _records(spark)
     assert run_etl(records, scratch) == records.count()

@@ -5,6 +5,7 @@ import pytest
 
 from conftest import data_dir
 from userlake import operators as ops
+from userlake.sources import generate
 from userlake.sources.tables import api_responses, user_records
 
 
@@ -60,3 +61,16 @@ def test_response_parsing_stays_in_the_jvm(spark):
     assert "Python" not in p and "BatchEval" not in p
 
 
+
+
+def test_each_response_body_is_parsed_once_for_users_and_quarantine(spark):
+    optimized = ops.users_and_faults(api_responses(spark, str(data_dir() / "sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("parseJson") + optimized.count("parse_json") == 1, optimized
+
+
+def test_pools_of_all_fields_come_from_one_scan(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(generate, "settle", lambda df, name: seen.append(plan(df)) or df)
+    generate.registration_pools(user_records(spark, str(data_dir() / "sf0.001")))
+    assert [p.count("FileScan") for p in seen] == [1]
+    assert "ReadSchema: struct<nome:string,email:string,cidade:string>" in seen[0]

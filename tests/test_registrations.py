@@ -176,7 +176,6 @@ def test_city_text_variants(spark):
     rows = [(i, "n", "e", c, 1.0, "2024", 1, FETCHED) for i, c in enumerate(
         ["São Paulo/SP", "São Paulo/SP", nfd, " sao  paulo / SP", "Sao Paulo - SP", "Recife/PE", "Natal", None])]
     df = spark.createDataFrame(rows, USER_RECORDS)
-    got = [(r.city_key, r.texts, r.rows) for r in ops.city_text_variants(df).collect()]
-    assert got == [("sao paulo/sp", 4, 5)]
-    variants = ops.city_text_variants(df).collect()[0].variants
-    assert set(variants) == {"São Paulo/SP", nfd, " sao  paulo / SP", "Sao Paulo - SP"}
+    got = [tuple(r) for r in ops.city_text_variants(df).collect()]
+    others = sorted([nfd, " sao  paulo / SP", "Sao Paulo - SP"])
+    assert got == [("sao paulo/sp", c, n) for c, n in [("São Paulo/SP", 2), *((c, 1) for c in others)]]

@@ -118,11 +118,10 @@ def test_response_stream_matches_batch_etl(spark, scratch):
     for i, r in enumerate(rows):
         spark.createDataFrame([r], API_RESPONSES).write.mode("append").parquet(folder)
         if i % 2:
-            for q in sj.start_response_stream_ingest(sj.read_table_stream(spark, root, "api_responses"), f"{scratch}/out"):
-                q.awaitTermination()
-    silver = spark.read.parquet(f"{scratch}/out/silver").collect()
+            sj.start_response_stream_ingest(sj.read_table_stream(spark, root, "api_responses"), f"{scratch}/out").awaitTermination()
+    silver = sj.ingested_users(spark, f"{scratch}/out").collect()
     assert_same_rows(silver, ops.enrich_registrations(ops.parse_responses(df)).collect())
-    quarantine = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    quarantine = sj.ingested_quarantine(spark, f"{scratch}/out").collect()
     assert_same_rows(quarantine, ops.response_quarantine(df).collect())
 
 

@@ -1,6 +1,7 @@
 """DataFrame -> DataFrame transformations and reports."""
 
 from userlake.operators.accounts import linked_accounts
+from userlake.operators.checks import faulty_records, sound_records
 from userlake.operators.dashboard import (
     city_counts,
     city_stats,
@@ -51,6 +52,7 @@ from userlake.operators.responses import (
     response_delivery_summary,
     response_field_drift,
     response_quarantine,
+    users_and_faults,
 )
 from userlake.operators.sketches import (
     approx_city_salary_quantiles,

@@ -19,10 +19,13 @@ from pyspark.sql.types import DateType, StructField, StructType
 from userlake import operators as ops
 from userlake.operators.enrich import DEFAULT_AS_OF
 from userlake.operators.latest import latest_per_id, null_id_rows
+from userlake.operators.responses import QUARANTINED
 from userlake.schemas import DAILY_EXPORT, DAILY_USER, SILVER
+from userlake.settle import settle
 from userlake.sinks.catalog import register_table, registered_location
 from userlake.sinks.csv import csv_reader, csv_writer
 from userlake.sinks.stage import append_stage, replace_stage, same_path, stage_path, write_stage
+from userlake.sinks.versions import current_version, new_version, publish_version, table_folder
 from userlake.sources.generate import daily_user_pools, generate_export_days
 from userlake.sources.tables import api_responses, daily_users, export_runs, user_records
 from userlake.storage import fresh_path, partition_values, path_exists
@@ -69,11 +72,13 @@ def response_etl(
 ) -> DataFrame:
     """Parses good API responses into enriched silver rows at
     ``<out>/silver`` and writes the bad ones, with their reason, to
-    ``<out>/quarantine``. Returns silver read back."""
+    ``<out>/quarantine``. Returns silver read back. Each body is parsed once: the
+    rows of both tables are written to the shared checkpoint folder first."""
     base = _out(spark, out, "responses")
-    responses = api_responses(spark, root)
-    rows = write_stage(ops.enrich_registrations(ops.parse_responses(responses), as_of=as_of), f"{base}/silver")
-    bad = write_stage(ops.response_quarantine(responses), f"{base}/quarantine")
+    parsed = settle(ops.users_and_faults(api_responses(spark, root)), "parsed-responses")
+    users = parsed.where("reason IS NULL").drop("status", "n_requested", "reason")
+    rows = write_stage(ops.enrich_registrations(users, as_of=as_of), f"{base}/silver")
+    bad = write_stage(parsed.where("reason IS NOT NULL").select(*QUARANTINED), f"{base}/quarantine")
     log.info("response silver: %d rows; quarantined responses: %d", rows, bad)
     return spark.read.parquet(f"{base}/silver")
 
@@ -99,6 +104,40 @@ def silver_catalog_registration(
     return spark.table(qualified)
 
 
+def publish_checked_silver(
+    spark: SparkSession,
+    records: DataFrame,
+    root: str,
+    *,
+    database: str = "userlake",
+    table: str = "checked_silver",
+    as_of=DEFAULT_AS_OF,
+) -> int:
+    """Publishes the enriched sound rows of ``records`` as the new version of
+    ``database.table``, and keeps the others, with their faults, in ``quarantine`` beside it.
+
+    Readers see the earlier version until the new one is complete. A run that fails or
+    finds no sound row leaves it as it is. ``restore_previous_version`` brings it back.
+    Returns the number of rows published."""
+    version = new_version(root)
+    bad = write_stage(ops.faulty_records(records), f"{version}/quarantine")
+    rows = write_stage(ops.enrich_registrations(ops.sound_records(records), as_of=as_of), table_folder(version))
+    if rows:
+        publish_version(spark, database, table, version)
+    log.info("%s.%s: %d sound rows, %d in quarantine%s", database, table, rows, bad, "" if rows else "; nothing published")
+    return rows
+
+
+def silver_checked_publish(
+    spark: SparkSession, root: str, out: str | None = None, *, database: str = "userlake", table: str = "checked_silver"
+) -> DataFrame:
+    """Checks and publishes all of ``user_records``; returns silver as readers see it."""
+    publish_checked_silver(spark, user_records(spark, root), _out(spark, out, "checked-silver"), database=database, table=table)
+    if current_version(spark, database, table) is None:
+        return spark.createDataFrame([], SILVER)
+    return spark.table(f"`{database}`.`{table}`")
+
+
 def merge_into_silver(
     spark: SparkSession, location: str, batch: DataFrame, *, as_of=DEFAULT_AS_OF
 ) -> int:
@@ -239,6 +278,18 @@ def _as_date(d) -> _dt.date:
     return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d))
 
 
+def _finished_days(root: str) -> str:
+    """The list of the days stored under ``root``, with their row counts."""
+    return f"{root.rstrip('/')}.days"
+
+
+def _store_export_days(spark: SparkSession, rows: DataFrame, root: str, days: list[_dt.date], n: int) -> None:
+    """Writes the folders of ``days`` and then notes that they are finished."""
+    write_daily_partitions(rows, root, known_nonempty=True)
+    finished = spark.createDataFrame([(d, n) for d in days], "run_date date, rows long")
+    finished.coalesce(1).write.mode("append").parquet(_finished_days(root))
+
+
 def run_daily_export(
     spark: SparkSession,
     source: DataFrame,
@@ -252,8 +303,7 @@ def run_daily_export(
     folder under ``root``, replacing an earlier copy of the day only.
     Returns the folder path."""
     day = _as_date(run_date)
-    rows = generate_export_days(spark, source, [day], n, seed=seed)
-    write_daily_partitions(rows, root, known_nonempty=True)
+    _store_export_days(spark, generate_export_days(spark, source, [day], n, seed=seed), root, [day], n)
     return export_day_folder(root, day)
 
 
@@ -284,30 +334,31 @@ def backfill_daily_exports(
     seed: int | str = 42,
     chunk_days: int = 92,
 ) -> list[_dt.date]:
-    """Runs the daily export for every day from ``first`` to ``last`` that has
-    no folder yet, ``chunk_days`` days per write job.
-
-    Each job replaces whole day folders only at its commit, so after a stop
-    every stored day is complete; a restart lists the stored days and makes
-    only the missing ones. Because rows depend only on the seed and the day,
-    a day made twice is identical. Returns the days written by this call.
+    """Runs the daily export for every day from ``first`` to ``last`` that isn't
+    finished yet, ``chunk_days`` days per write job.
+
+    A day enters the list ``<root>.days``, with its number of rows, after its folder is
+    committed. A restart makes the days that aren't listed or whose folder is gone. So
+    a day that a stopped run left half-written is replaced as a whole. Because rows
+    depend only on the seed and the day, a day made twice is identical. Returns the days
+    written by this call.
     """
     a, b = _as_date(first), _as_date(last)
     if b < a:
         raise ValueError("last must not be before first")
-    done = set(partition_values(spark, root, "run_date"))
+    done = set()
+    if path_exists(spark, _finished_days(root)):
+        in_range = spark.read.parquet(_finished_days(root)).where(F.col("run_date").between(F.lit(a), F.lit(b)))
+        listed = {r["run_date"].isoformat() for r in in_range.select("run_date").distinct().collect()}
+        done = listed & set(partition_values(spark, root, "run_date"))
     todo = [a + _dt.timedelta(days=i) for i in range((b - a).days + 1)]
     todo = [d for d in todo if d.isoformat() not in done]
     if not todo:
         return []
-    pools = daily_user_pools(source, keep=True)
-    try:
-        for i in range(0, len(todo), chunk_days):
-            chunk = todo[i : i + chunk_days]
-            rows = generate_export_days(spark, source, chunk, n, seed=seed, pools=pools)
-            write_daily_partitions(rows, root, known_nonempty=True)
-    finally:
-        pools.release()
+    pools = daily_user_pools(source)
+    for i in range(0, len(todo), chunk_days):
+        chunk = todo[i : i + chunk_days]
+        _store_export_days(spark, generate_export_days(spark, source, chunk, n, seed=seed, pools=pools), root, chunk, n)
     return todo
 
 

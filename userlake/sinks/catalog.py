@@ -41,6 +41,13 @@ def register_table(
     return qualified
 
 
+def change_location(spark: SparkSession, database: str, table: str, location: str) -> None:
+    """Points a registered table to other files of the same columns, in one step."""
+    qualified = f"{_quote(database)}.{_quote(table)}"
+    spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
+    spark.sql(f"REFRESH TABLE {qualified}")
+
+
 def read_registered(spark: SparkSession, qualified: str) -> DataFrame:
     return spark.table(qualified)
 

@@ -6,12 +6,11 @@ number of partitions, executors or retries. Text values (names, e-mails,
 cities) are drawn from *pools*: the distinct valid values of a source table,
 given a dense index without collecting them.
 
-Pool indexing is distributed: values are hashed into a fixed number of
-buckets, ranked inside their bucket by a window partitioned on the bucket,
-and offset by the sizes of the buckets before them. Only the bucket sizes
-(at most :data:`POOL_BUCKETS` numbers per field) reach the driver. A generated row
-picks ``hash mod pool size`` and finds its value with an equi-join, which
-adaptive execution broadcasts when the pool is small.
+The pools of all fields come from one scan. Their values are hashed into a fixed number
+of buckets, of which only the sizes (at most :data:`POOL_BUCKETS` numbers per field) reach
+the driver. A generated row draws a position, ``hash mod pool size``. The sizes tell which
+bucket holds it, and only buckets that were drawn are ranked by value, so making a few
+rows sorts few values. An equi-join then finds each value.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userlake.operators.enrich import DEFAULT_AS_OF
+from userlake.settle import settle
 
 POOL_BUCKETS = 1024
 SECONDS_PER_YEAR = 365 * 86_400
@@ -30,15 +30,14 @@ SECONDS_PER_YEAR = 365 * 86_400
 
 @dataclass(frozen=True)
 class Pools:
-    """Distinct values per field: ``frame`` holds ``(f, idx, v)`` with a dense
-    ``idx`` in ``0 .. sizes[f] - 1`` for each field ``f``."""
+    """Distinct values per field: ``values`` holds ``(f, b, v)``, field, bucket and value, and
+    ``places`` where the positions of each bucket begin and end. ``sizes`` has the number of
+    values of each field."""
 
-    frame: DataFrame
+    values: DataFrame
+    places: DataFrame
     sizes: dict[str, int]
 
-    def release(self) -> None:
-        self.frame.unpersist()
-
 
 def field_hash(seed: str | Column, field: str, row_id: Column) -> Column:
     """A 64-bit hash of (seed, field, row id); ``seed`` is text or a column."""
@@ -51,54 +50,54 @@ def uniform_int(seed: str | Column, field: str, row_id: Column, n: int) -> Colum
     return F.pmod(field_hash(seed, field, row_id), F.lit(n))
 
 
-def build_pools(spark: SparkSession, values: dict[str, DataFrame], *, keep: bool = False) -> Pools:
-    """Indexes the distinct non-NULL values of each single-column frame in
-    ``values`` in one distributed pipeline. Fails when a field has none.
-
-    Values are tagged with their field, hashed into :data:`POOL_BUCKETS`
-    buckets per field and ranked by value inside their bucket. Only the
-    bucket sizes (at most ``POOL_BUCKETS`` per field) are collected; their
-    running offsets go back as a broadcast table of that bounded size. With
-    ``keep=True`` the indexed pools are persisted for repeated draws.
-    """
-    tagged = None
-    for field, frame in values.items():
-        part = frame.select(F.lit(field).alias("f"), F.col(frame.columns[0]).cast("string").alias("v"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    distinct = tagged.where(F.col("v").isNotNull()).distinct()
-    bucketed = distinct.withColumn("b", F.pmod(F.xxhash64("f", "v"), F.lit(POOL_BUCKETS)).cast("int"))
-    ranked = bucketed.withColumn(
-        "j", F.row_number().over(Window.partitionBy("f", "b").orderBy("v")) - 1
-    )
-    counts = bucketed.groupBy("f", "b").agg(F.count(F.lit(1)).alias("n")).collect()
-    sizes = {field: 0 for field in values}
-    per_field: dict[str, dict[int, int]] = {field: {} for field in values}
-    for r in counts:
-        per_field[r["f"]][r["b"]] = r["n"]
-        sizes[r["f"]] += r["n"]
+def build_pools(source: DataFrame, fields: dict[str, tuple[Column, Column]]) -> Pools:
+    """Pools of the distinct non-NULL values that ``source`` has for each field, given as a
+    value and a condition that it must meet. One scan reads all fields. Fails when a field
+    has no value. The values are written to the shared checkpoint folder, so that drawing
+    from them again doesn't repeat the scan.
+
+    Positions are looked up by slots of equal width, as many as there are buckets: a slot
+    overlaps few buckets, and each bucket few slots, so the table of both stays small."""
+    tagged = F.array(*[F.struct(F.lit(f).alias("f"), F.when(ok, value.cast("string")).alias("v")) for f, (value, ok) in fields.items()])
+    distinct = source.select(F.inline(tagged)).where(F.col("v").isNotNull()).distinct()
+    values = settle(distinct.withColumn("b", F.pmod(F.xxhash64("f", "v"), F.lit(POOL_BUCKETS)).cast("int")), "pools")
+    buckets: dict[str, dict[int, int]] = {field: {} for field in fields}
+    for r in values.groupBy("f", "b").agg(F.count(F.lit(1)).alias("n")).collect():
+        buckets[r["f"]][r["b"]] = r["n"]
+    sizes = {field: sum(own.values()) for field, own in buckets.items()}
     empty = [field for field, n in sizes.items() if n == 0]
     if empty:
         raise ValueError(f"no usable {', '.join(empty)} values to draw from")
-    offsets = []
-    for field, buckets in per_field.items():
-        running = 0
-        for b in sorted(buckets):
-            offsets.append((field, b, running))
-            running += buckets[b]
-    table = spark.createDataFrame(offsets, "f string, b int, o long")
-    frame = ranked.join(F.broadcast(table), ["f", "b"]).select(
-        "f", (F.col("o") + F.col("j")).cast("bigint").alias("idx"), "v"
-    )
-    return Pools(frame.persist() if keep else frame, sizes)
+    places = []
+    for field, own in buckets.items():
+        start = 0
+        for b, n in sorted(own.items()):
+            slots = range(start * POOL_BUCKETS // sizes[field], (start + n - 1) * POOL_BUCKETS // sizes[field] + 1)
+            places += [(field, slot, b, start, start + n) for slot in slots]
+            start += n
+    table = source.sparkSession.createDataFrame(places, "f string, slot long, b int, start long, stop long")
+    return Pools(values, table, sizes)
 
 
 def draw(rows: DataFrame, pools: Pools, seed: str | Column, field: str, row_id: str = "id") -> DataFrame:
     """Adds column ``field`` to ``rows``: a value of the field's pool chosen by
     the hash of (seed, field, row id)."""
-    key = f"_k_{field}"
-    picked = rows.withColumn(key, uniform_int(seed, field, F.col(row_id), pools.sizes[field]))
-    values = pools.frame.where(F.col("f") == field).select(F.col("idx").alias(key), F.col("v").alias(field))
-    return picked.join(values, key, "inner").drop(key)
+    size = pools.sizes[field]
+    at = uniform_int(seed, field, F.col(row_id), size)
+    places = F.broadcast(pools.places.where(F.col("f") == field).drop("f"))
+
+    def placed(df: DataFrame) -> DataFrame:
+        slotted = df.withColumn("_at", at).withColumn("slot", F.floor(F.col("_at") * POOL_BUCKETS / size).cast("long"))
+        return slotted.join(places, "slot").where((F.col("_at") >= F.col("start")) & (F.col("_at") < F.col("stop")))
+
+    drawn = placed(rows).select("b").distinct()
+    ranked = (
+        pools.values.where(F.col("f") == field)
+        .join(F.broadcast(drawn), "b", "left_semi")
+        .select("b", F.col("v").alias(field), (F.row_number().over(Window.partitionBy("b").orderBy("v")) - 1).alias("_rank"))
+    )
+    picked = placed(rows).withColumn("_rank", F.col("_at") - F.col("start"))
+    return picked.join(ranked, ["b", "_rank"]).select(*rows.columns, field)
 
 
 def _date(d: _dt.date | str) -> _dt.date:
@@ -108,17 +107,16 @@ def _date(d: _dt.date | str) -> _dt.date:
 # ---------------------------------------------------------------- daily users
 
 
-def daily_user_pools(daily_users: DataFrame, *, keep: bool = False) -> Pools:
+def daily_user_pools(daily_users: DataFrame) -> Pools:
     """Name, e-mail and location pools from exported daily users."""
-    spark = daily_users.sparkSession
+    name, email, location = F.col("name"), F.col("email"), F.col("location")
     return build_pools(
-        spark,
+        daily_users,
         {
-            "name": daily_users.select("name").where(F.length(F.trim("name")) > 0),
-            "email": daily_users.select("email").where(F.col("email").rlike(r"^[^@]+@[^@]+$")),
-            "location": daily_users.select("location").where(F.length(F.trim("location")) > 0),
+            "name": (name, F.length(F.trim(name)) > 0),
+            "email": (email, email.rlike(r"^[^@]+@[^@]+$")),
+            "location": (location, F.length(F.trim(location)) > 0),
         },
-        keep=keep,
     )
 
 
@@ -200,15 +198,13 @@ def registration_pools(user_records: DataFrame) -> Pools:
     """Name, e-mail and city pools from raw registration records: trimmed
     names of two or more words, lower-case addresses with one ``@`` and no
     white space, and ``City/UF`` cities."""
-    nome = F.trim("nome")
+    nome, email, cidade = F.trim("nome"), F.col("email"), F.col("cidade")
     return build_pools(
-        user_records.sparkSession,
+        user_records,
         {
-            "nome": user_records.select(nome.alias("nome")).where(F.col("nome").contains(" ")),
-            "email": user_records.select("email").where(
-                F.col("email").rlike(r"^[^@\s]+@[^@\s]+$") & (F.col("email") == F.lower("email"))
-            ),
-            "cidade": user_records.select("cidade").where(F.col("cidade").rlike(r"^\S(.*\S)?/[A-Z]{2}$")),
+            "nome": (nome, nome.contains(" ")),
+            "email": (email, email.rlike(r"^[^@\s]+@[^@\s]+$") & (email == F.lower(email))),
+            "cidade": (cidade, cidade.rlike(r"^\S(.*\S)?/[A-Z]{2}$")),
         },
     )
 

@@ -33,7 +33,7 @@ from userlake.functions import iso_date, registration_month
 from userlake.operators.enrich import DEFAULT_AS_OF
 from userlake.operators.exports import chosen_tries
 from userlake.operators.latest import latest_per_id
-from userlake.operators.responses import classify_responses, explode_users
+from userlake.operators.responses import QUARANTINED
 from userlake.schemas import DAILY_EXPORT, SILVER, TABLES
 from userlake.sinks.stage import write_stage
 from userlake.sources.tables import export_runs, table_path
@@ -56,9 +56,10 @@ def read_table_stream(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+def _append(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str, *parts: str) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
+        .partitionBy(*parts)
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -119,22 +120,30 @@ def registration_stream_to_silver(spark: SparkSession, root: str, out: str | Non
 
 def start_response_stream_ingest(
     source: DataFrame, base: str, *, as_of=DEFAULT_AS_OF, trigger=AVAILABLE_NOW
-) -> list[StreamingQuery]:
-    """Appends parsed, enriched rows of good responses to ``<base>/silver``
-    and bad responses, with their reason, to ``<base>/quarantine``."""
-    classified = classify_responses(source)
-    good = ops.enrich_registrations(explode_users(classified), as_of=as_of)
-    bad = classified.where(~F.col("good")).select("response_id", "status", "n_requested", "reason")
-    return [
-        _append(good, f"{base}/silver", f"{base}/_checkpoint_silver", trigger, "response_silver"),
-        _append(bad, f"{base}/quarantine", f"{base}/_checkpoint_quarantine", trigger, "response_quarantine"),
-    ]
+) -> StreamingQuery:
+    """Appends the parsed, enriched users of good responses and the bad responses, with
+    their reason, to ``<base>/responses``. One query feeds both, so each body is parsed once
+    and both parts of a micro-batch appear together. They lie in separate folders, which
+    :func:`ingested_users` and :func:`ingested_quarantine` read."""
+    rows = ops.enrich_registrations(ops.users_and_faults(source), as_of=as_of)
+    part = F.when(F.col("reason").isNull(), "silver").otherwise("quarantine")
+    return _append(rows.withColumn("part", part), f"{base}/responses", f"{base}/_checkpoint", trigger, "response_ingest", "part")
+
+
+def ingested_users(spark: SparkSession, base: str) -> DataFrame:
+    """The silver rows that the response stream has delivered so far."""
+    return spark.read.parquet(f"{base}/responses").where("part = 'silver'").drop("status", "n_requested", "reason", "part")
+
+
+def ingested_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The bad responses that the response stream has met so far."""
+    return spark.read.parquet(f"{base}/responses").where("part = 'quarantine'").select(*QUARANTINED)
 
 
 def response_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     base = _paths(spark, out, "stream-responses")
-    _finish(*start_response_stream_ingest(read_table_stream(spark, root, "api_responses"), base))
-    return spark.read.parquet(f"{base}/silver")
+    _finish(start_response_stream_ingest(read_table_stream(spark, root, "api_responses"), base))
+    return ingested_users(spark, base)
 
 
 def start_daily_users_landing(

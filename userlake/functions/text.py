@@ -74,6 +74,13 @@ def city_identity(cidade: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"(?U)[\p{Mn}\s]+", ""), r"-([a-z]{2})\z", "/$1")
 
 
+def person_key(nome: Column | str) -> Column:
+    """What is compared of a name: lower case without accents, runs of white space read
+    as one space, none around it."""
+    c = F.regexp_replace(F.translate(F.lower(_col(nome)), *_plain_letters()), r"\p{Mn}+", "")
+    return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
+
+
 def address_key(email: Column | str) -> Column:
     """Identity of an address across feeds: lower-cased, without surrounding white
     space; NULL where nothing is left."""

@@ -31,6 +31,7 @@ from userlake.operators.exports import (
 from userlake.operators.history import user_history
 from userlake.operators.latest import latest_city_stats, latest_per_id
 from userlake.operators.masking import mask_registrations
+from userlake.operators.matching import exported_user_states, repeat_signups
 from userlake.operators.quality import (
     batch_lag_percentiles,
     batch_load_summary,

@@ -42,3 +42,7 @@ def run_export_location_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def run_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return ops.feed_reconciliation(user_records(spark, root), daily_users(spark, root), export_runs(spark, root))
+
+
+def run_exported_user_states(spark: SparkSession, root: str) -> DataFrame:
+    return ops.exported_user_states(user_records(spark, root), daily_users(spark, root), export_runs(spark, root))

@@ -178,6 +178,10 @@ def run_linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     return ops.linked_accounts(_records(spark, root))
 
 
+def run_repeat_signups(spark: SparkSession, root: str) -> DataFrame:
+    return ops.repeat_signups(_records(spark, root))
+
+
 def run_masked_registrations(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Without a ``secret`` a new one is drawn, and no later copy fits this one."""
     return ops.mask_registrations(_records(spark, root), secret or secrets.token_hex(32))

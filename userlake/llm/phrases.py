@@ -87,23 +87,30 @@ def phrase_names(texts: Sequence[str | None], levels: int = LEVELS) -> list[np.n
     return out
 
 
+def fingerprints(texts: Sequence[str | None]) -> list[str]:
+    """The 64 least phrase names of each text as 16 hex digits each, in order; an empty
+    string for null and empty texts. Equal texts have equal fingerprints."""
+    return [names[:SIZE].astype(">u8").tobytes().hex() for names in phrase_names(texts)]
+
+
+def alikeness(left: Sequence[str | None], right: Sequence[str | None]) -> list[float]:
+    """An estimate from two fingerprints each of the share of common phrases, from 0 to
+    1. Two empty fingerprints are alike, an empty one and another aren't."""
+    out = []
+    for pair in zip(left, right):
+        a, b = (np.frombuffer(bytes.fromhex(f or ""), ">u8") for f in pair)
+        least = np.union1d(a, b)[:SIZE]
+        out.append(float(np.isin(least, np.intersect1d(a, b)).mean()) if len(least) else 1.0)
+    return out
+
+
 @F.pandas_udf(StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
-    """The 64 least phrase names as 16 hex digits each, in order; an empty string
-    for null and empty texts. Equal texts have equal fingerprints."""
-    return pd.Series([names[:SIZE].astype(">u8").tobytes().hex() for names in phrase_names(text.tolist())])
+    """``fingerprints`` of a column."""
+    return pd.Series(fingerprints(text.tolist()), dtype="object")
 
 
 @F.pandas_udf(DoubleType())
 def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    """An estimate from two fingerprints of the share of common phrases, from 0 to
-    1. Two empty fingerprints are alike, an empty one and another aren't."""
-
-    def names(fingerprints: pd.Series) -> list[np.ndarray]:
-        return [np.frombuffer(bytes.fromhex(f or ""), ">u8") for f in fingerprints]
-
-    out = []
-    for a, b in zip(names(left), names(right)):
-        least = np.union1d(a, b)[:SIZE]
-        out.append(np.isin(least, np.intersect1d(a, b)).mean() if len(least) else 1.0)
-    return pd.Series(out, dtype="float64")
+    """``alikeness`` of two columns of fingerprints."""
+    return pd.Series(alikeness(left.tolist(), right.tolist()), dtype="float64")

@@ -66,3 +66,13 @@ def test_junk_is_less_likely_than_prose(spark):
     got = {r.doc_id: r for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), trusted).collect()}
     assert not any(got[i].kept for i in range(0, 60, 2)) and sum(got[i].kept for i in range(1, 60, 2)) >= 28
     assert got[90].perplexity is None and not got[91].kept
+
+
+def test_ten_trusted_texts_give_a_language_its_own_threshold(spark):
+    rng = random.Random(4)
+    text = lambda words: " ".join(rng.choice(words) for _ in range(30))
+    en, de = "the river runs past old mills".split(), "der fluss fließt an alten mühlen vorbei".split()
+    trusted = [(text(en), "en") for _ in range(400)] + [(text(de), "de") for _ in range(10)]
+    docs = spark.createDataFrame([(1, text(en), "en"), (2, text(de), "de"), (3, text(de), "fr"), (4, text(de), None)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.threshold for r in score_quality(docs, spark.createDataFrame(trusted, "text string, lang string")).collect()}
+    assert got[2] > got[1] and got[3] == got[4] and None not in got.values()

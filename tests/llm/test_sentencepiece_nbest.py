@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 
@@ -39,6 +40,17 @@ def test_best_segmentations_equal_brute_force(lattice):
         assert all(lattice.decode(w) == text for w in whole)
 
 
+def test_long_runs_of_letters_take_linear_time(lattice):
+    """40,000 letters without a space, all equal or not."""
+    rng = random.Random(2)
+    for text in ("a" * 40_000, "".join(rng.choice("abc") for _ in range(40_000))):
+        begin = time.monotonic()
+        ids, best = lattice.encode(text, 4)
+        assert time.monotonic() - begin < 10
+        whole = [tuple(apply_changes(ids.tolist(), changes)) for _, changes in best]
+        assert len(set(whole)) == 4 and all(lattice.decode(w) == text for w in whole)
+
+
 def test_pieces_over_word_starts_are_refused():
     with pytest.raises(ValueError):
         PieceLattice([(1, "a b", -1.0)], list(range(256)))

@@ -35,6 +35,14 @@ def test_copies_of_a_page_keep_a_body_in_a_div(spark):
     assert [r.text for r in got] == ["Head Whole story"] * 12
 
 
+def test_deep_nesting_and_names_that_only_contain_a_mark(spark):
+    article = "<article><h1>Head</h1><p class='share-price'>Up</p><section id='related-work'>Work</section>{}</article><div class='nav-menu'>x</div>"
+    html = [article.format("<b>" * 1200 + "deep"), article.format("<div>" * 100_000 + "deep" + "</div>" * 100_000 + " end")]
+    rows = [(i, f"http://a.example/{i}", h) for i, h in enumerate(html)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "Head Up Work deep", 1: "Head Up Work deep end"}
+
+
 def test_equal_passages_share_phrases_at_any_offset():
     rng = random.Random(1)
     passage = "".join(rng.choice("abcdefgh ") for _ in range(4000))

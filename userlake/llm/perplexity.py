@@ -189,17 +189,17 @@ def score_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.99
     """Perplexity of each row of ``docs`` (``doc_id``, ``text``, ``lang``) under a model of
     ``trusted`` (``text``, ``lang``): ``doc_id``, ``lang``, ``perplexity``, ``threshold``, ``kept``.
 
-    The model learns from nine tenths of the trusted texts. The others, which it hasn't
-    seen, set the thresholds: for each language the given quantile of their
-    perplexities. A language with too few of them to have such a quantile (200 for
-    0.995) gets that of all. Without a threshold every text with words is kept. Null,
-    empty and blank texts have no perplexity and aren't kept."""
-    unseen = F.conv(F.substring(F.md5("text"), 1, 4), 16, 10).cast("int") % 10 == 0
-    terms, unknown = train(trusted.where(~unseen))
-    known = settle(add_perplexity(trusted.where(unseen).select("lang", "text"), terms, unknown), "calibration")
+    Each language gives the tenth of its trusted texts with the least hashes, one at least, to
+    set its threshold: the given quantile of their perplexities. The model learns from the
+    others. A language without trusted texts gets the threshold of all. Without any, every
+    text with words is kept. Null, empty and blank texts have no perplexity and aren't kept."""
+    place = F.shiftrightunsigned(F.xxhash64("text"), 16)  # quantiles are exact up to 53 bits
+    cuts = settle(trusted.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx(place, 0.1, 10_000).alias("cut")), "held-out")
+    split = trusted.join(cuts, F.col("lang").eqNullSafe(F.col("of"))).select("lang", "text", (place <= F.col("cut")).alias("unseen"))
+    terms, unknown = train(split.where("NOT unseen"))
+    known = settle(add_perplexity(split.where("unseen").select("lang", "text"), terms, unknown), "calibration")
     cut = F.percentile_approx("perplexity", quantile, 10_000)
-    enough = F.count("perplexity") * (1 - quantile) >= 1 - 1e-9
-    limits = settle(known.groupBy(F.col("lang").alias("of")).agg(F.when(enough, cut).alias("own")), "thresholds")
+    limits = settle(known.groupBy(F.col("lang").alias("of")).agg(cut.alias("own")), "thresholds")
     overall = known.agg(cut).first()[0]
     return (
         add_perplexity(docs.select("doc_id", "lang", "text"), terms, unknown)

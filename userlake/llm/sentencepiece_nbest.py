@@ -29,6 +29,7 @@ _LETTER = r"[^\W\d_²³¹\u2070-\u209f]"
 #: Words as letters or other characters with the spaces before, and as all between spaces.
 _CUTS = (re.compile(rf" *(?:{_LETTER}+|(?:(?!{_LETTER}| ).)+)| +", re.DOTALL), re.compile(r" *[^ ]+| +"))
 _CACHED = 1_000_000
+_EXACT = 1 << 20
 
 
 class Change(NamedTuple):
@@ -44,14 +45,18 @@ class PieceLattice:
 
     ``pieces`` gives id, text (with spaces) and log-probability; ``byte_ids`` the ids
     of the 256 bytes. A character without a piece is one edge, its UTF-8 bytes, at
-    ``rare`` for each."""
+    ``rare`` for each.
+
+    Scores are rounded to a millionth or so, a power of two, so that sums of them are exact.
+    Otherwise equal segmentations of a long run of one letter would differ by rounding
+    errors, and the search would follow all of them."""
 
     def __init__(self, pieces: Sequence[tuple[int, str, float]], byte_ids: Sequence[int]):
         fitting = [cut for cut in _CUTS if all(cut.fullmatch(text) for _, text, _ in pieces)]
         if not fitting:
             raise ValueError("a piece reaches over the start of a word")
         self.words = fitting[0]
-        self.scores = {text: (score, (i,)) for i, text, score in pieces}
+        self.scores = {text: (round(score * _EXACT) / _EXACT, (i,)) for i, text, score in pieces}
         self.longest = max((len(t) for t in self.scores), default=1)
         #: Pieces, and False for texts that only begin one.
         self.starts = {t[:k]: False for t in self.scores for k in range(1, len(t))} | self.scores
@@ -112,26 +117,35 @@ class PieceLattice:
     def _entry(self, word: str) -> tuple[bytes, float, float]:
         """Ids of the best segmentation, its score, and what the second best loses."""
         best, second, last = self._forward(word)
-        ids: list[int] = []
+        parts: list[tuple[int, ...]] = []
         end = len(word)
         while end:
             end, own = last[end]
-            ids[:0] = own
+            parts.append(own)
+        ids = [i for own in reversed(parts) for i in own]
         return np.array(ids, np.int32).tobytes(), best[-1], best[-1] - second
 
     def search(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of ``word``, with their scores."""
+        """The ``n`` best segmentations of ``word``, with their scores. Each step back is held
+        as its piece and a link to the step after it; of equal scores the one closer to the
+        start goes on first."""
         best = self._forward(word)[0]
-        found, queue = [], [(-best[-1], (), len(word), 0.0)]
+        steps: list[tuple[tuple[int, ...], int]] = [((), -1)]
+        found, queue = [], [(-best[-1], len(word), 0, 0.0)]
         while queue and len(found) < n:
-            cost, ids, end, after = heapq.heappop(queue)
+            cost, end, step, after = heapq.heappop(queue)
             if end == 0:
-                found.append((-cost, ids))
+                ids: list[int] = []
+                while step:
+                    own, step = steps[step]
+                    ids += own
+                found.append((-cost, tuple(ids)))
                 continue
             for start in range(max(0, end - self.longest), end):
                 edge = self.scores.get(word[start:end]) or (self._raw(word[start]) if start == end - 1 else None)
                 if edge:
-                    heapq.heappush(queue, (-(best[start] + edge[0] + after), edge[1] + ids, start, edge[0] + after))
+                    steps.append((edge[1], step))
+                    heapq.heappush(queue, (-(best[start] + edge[0] + after), start, len(steps) - 1, edge[0] + after))
         return found
 
     def encode(self, text: str | None, n: int) -> tuple[np.ndarray, list[tuple[float, list[Change]]]]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
@@ -38,20 +39,26 @@ _MARKS = frozenset(
 )
 
 
+_DEEPEST = 300
+
+
 class Element:
-    __slots__ = ("tag", "marks", "parts", "parent")
+    __slots__ = ("tag", "marks", "parts", "parent", "depth")
 
     def __init__(self, tag: str, marks: str = "", parent: Element | None = None):
         self.tag, self.marks, self.parent = tag, marks, parent
         self.parts: list[Element | str] = []
+        self.depth: int = parent.depth + 1 if parent else 0
 
 
 class _Tree(HTMLParser):
-    """Elements as a tree. Unclosed ones end with their parent."""
+    """Elements as a tree. Unclosed ones end with their parent. As in browsers, elements
+    nested deeper than ``_DEEPEST`` hold nothing, and what follows goes to their parent."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html")
+        self.too_deep: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _ENDS_PARAGRAPH:
@@ -60,11 +67,18 @@ class _Tree(HTMLParser):
             self._close(tag, stop=_STRUCTURE)
         new = Element(tag, " ".join(v for k, v in attrs if v and k in ("class", "id", "role")), self.at)
         self.at.parts.append(new)
-        if tag not in _VOID:
+        if tag in _VOID:
+            return
+        if new.depth < _DEEPEST:
             self.at = new
+        else:
+            self.too_deep[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._close(tag, stop=frozenset())
+        if self.too_deep[tag]:
+            self.too_deep[tag] -= 1
+        else:
+            self._close(tag, stop=frozenset())
 
     def _close(self, tag: str, stop: frozenset[str]) -> None:
         found = self.at
@@ -128,7 +142,8 @@ def _articles_of(page: Element) -> dict[int, int]:
 
 
 def _is_marked(element: Element) -> bool:
-    return bool(element.marks) and not _MARKS.isdisjoint(re.split(r"[^a-z]+", element.marks.lower()))
+    """Whether a name in the element's class, id or role consists of such words alone."""
+    return any(_MARKS.issuperset(w for w in re.split(r"[^a-z]+", name) if w) and any(map(str.isalpha, name)) for name in element.marks.lower().split())
 
 
 def main_text(page: Element, is_template: Callable[[int], bool]) -> str:

@@ -35,6 +35,7 @@ from userlake.settle import settle
 SKETCHES = 4
 #: Larger groups aren't split by their sketches.
 _MOST_COMPARED = 4096
+_WORDS_HELD = 1 << 20
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
@@ -91,16 +92,18 @@ def candidate_families(sizes: np.ndarray, sketches: list[np.ndarray], percent: i
         own, wider = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
         members = np.append(own, wider)
         bits = np.stack([sketches[i] if lengths[i] == length else sketches[i][::2] ^ sketches[i][1::2] for i in members])
-        for at, one in enumerate(own):
-            others = members[at + 1 :]
-            near = np.abs(sizes[others] - sizes[one]) * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[one])
-            near &= family[others] != family[one]
-            if near.any():
-                others = others[near]
-                differ = np.bitwise_count(bits[at + 1 :][near] ^ bits[at]).sum(axis=1, dtype=np.int64)
-                for other in others[differ * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[one])]:
-                    a, b = sorted((family[one], family[other]))
-                    family[family == b] = a
+        room = 100 - percent, 100 + percent
+        at_once = max(1, _WORDS_HELD // bits.size)
+        for at in range(0, len(own), at_once):
+            rows = slice(at, min(at + at_once, len(own)))
+            differ = np.bitwise_count(bits[rows, None] ^ bits).sum(axis=2, dtype=np.int64)
+            both = sizes[members[rows], None] + sizes[members]
+            apart = np.abs(sizes[members[rows], None] - sizes[members])
+            a, b = np.nonzero(np.maximum(differ, apart) * room[1] <= room[0] * both)
+            for one, other in zip(members[a[a + at < b] + at], members[b[a + at < b]]):
+                if family[one] != family[other]:
+                    first, second = sorted((family[one], family[other]))
+                    family[family == second] = first
     return family
 
 

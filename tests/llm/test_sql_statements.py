@@ -1,7 +1,5 @@
 """Corpus queries with a DuckDB SQL statement return what the statement states."""
 
-from importlib import resources
-
 import pytest
 
 from conftest import assert_same_rows, data_dir
@@ -20,7 +18,6 @@ def test_query_matches_its_sql(spark, name, scale):
         pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{folder}/documents.parquet')")
-    sql = resources.files("userlake.llm").joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
-    got, want = QUERIES[name](spark, str(folder)).collect(), con.execute(sql).fetchall()
+    got, want = QUERIES[name](spark, str(folder)).collect(), con.execute(plans.load_sql(name)).fetchall()
     assert got and set(map(tuple, got)) == set(want)
     assert_same_rows(got, want)

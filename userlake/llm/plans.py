@@ -8,6 +8,7 @@ A table is the Parquet dataset ``<root>/<name>.parquet``: ``documents`` (``doc_i
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ from userlake.settle import settle
 from userlake.sources.tables import table_path
 
 
+def load_sql(name: str) -> str:
+    """DuckDB SQL that states what a query returns, from the folder ``sql``."""
+    return resources.files("userlake.llm").joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 

@@ -28,6 +28,7 @@ from userlake.operators.exports import (
     export_run_gaps,
     feed_reconciliation,
 )
+from userlake.operators.filters import dashboard_filter_figures
 from userlake.operators.history import user_history
 from userlake.operators.latest import latest_city_stats, latest_per_id
 from userlake.operators.masking import mask_registrations
@@ -48,6 +49,7 @@ from userlake.operators.quality import (
     shared_emails,
 )
 from userlake.operators.responses import (
+    delivered_addresses,
     parse_responses,
     response_count_mismatches,
     response_delivery_summary,

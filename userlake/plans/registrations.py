@@ -54,6 +54,10 @@ def run_salary_band_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.salary_band_counts(_records(spark, root))
 
 
+def run_dashboard_filter_figures(spark: SparkSession, root: str) -> DataFrame:
+    return ops.dashboard_filter_figures(_records(spark, root))
+
+
 def run_state_stats(spark: SparkSession, root: str) -> DataFrame:
     return ops.state_stats(_records(spark, root))
 

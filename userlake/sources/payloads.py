@@ -29,7 +29,7 @@ def read_registrations(spark: SparkSession, path: str, schema: StructType = REGI
         F.input_file_name().alias("_file"), F.lit(200).alias("status"), F.col("value").alias("body")
     )
     fields = [(f.name, _json_type_for(f.dataType), f.dataType.simpleString()) for f in schema.fields]
-    rows = explode_users(classify_responses(framed), key="_file", fields=fields)
+    rows = explode_users(classify_responses(framed), "_file", fields=fields)
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 

@@ -1,6 +1,9 @@
 """Repeated passages in made-up texts."""
 
 import random
+import re
+
+import pytest
 
 from userlake.llm.repeated_passages import chunks, drop_repeated_passages
 
@@ -41,3 +44,29 @@ def test_passages_that_begin_inside_a_line(spark):
     want[9] = " ".join(["la"] * 50) + " "
     assert [r.text for r in sorted(got)] == want
     assert [r.n_removed for r in sorted(got)] == [0, 0, 1, 0, 1, 0, 0, 0, 1, 1]
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_equals_a_lookup_of_all_runs(spark, seed):
+    """Texts put together from parts of common passages, against each run of fifty words
+    looked up in Python."""
+    rng = random.Random(seed)
+    passages = [[f"W{rng.randrange(10**6)}" for _ in range(200)] for _ in range(6)]
+    texts = []
+    for _ in range(60):
+        words = []
+        for passage in rng.sample(passages, rng.randrange(4)):
+            start = rng.randrange(150)
+            words += passage[start : start + rng.randrange(30, 150)] + [f"o{rng.randrange(10**6)}" for _ in range(rng.randrange(3))]
+        texts.append("".join(w + ("\n" if int(w[1:]) % 9 == 0 else " ") for w in words))
+    texts[7] = texts[5].lower()
+    first, want = {}, []
+    for text in texts:
+        words = list(re.finditer(r"\S+", text))
+        gone = set()
+        for k in range(len(words) - 49):
+            if first.setdefault(text[words[k].start() : words[k + 49].end()], text) is not text:
+                gone.update(range(k, k + 50))
+        want.append([w[0] for k, w in enumerate(words) if k not in gone])
+    got = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.text.split() for r in sorted(got)] == want

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from userlake.llm.words import hash_words, mix, slices
+from userlake.llm.words import Words, hash_words, mix, slices
 from userlake.settle import settle
 
 PASSAGE = 50
@@ -54,15 +54,26 @@ def _over(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors among at least ``PASSAGE`` words."""
-    runs, length = words, 1
+def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of several texts: the number of their text, their place among all
+    ``words``, and their hashes. Texts of fewer than ``PASSAGE`` words have none."""
+    text = np.repeat(np.arange(len(words.ends) - 1), np.diff(words.ends))
+    if len(text) < PASSAGE:
+        return text[:0], text[:0], text[:0]
+    runs, length = words.hashes, 1
     while length < _ANCHOR:
         runs = mix(runs[:-length] * _STEP + runs[length:])
         length *= 2
     least = _over(np.minimum, runs, _NEIGHBOURS)
+    least[text[: len(least)] != text[PASSAGE - 1 :]] = 0
     at = np.flatnonzero(_over(np.maximum, np.pad(least, _NEIGHBOURS - 1), _NEIGHBOURS) == runs)
-    return at, runs[at].view(np.int64)
+    return text[at], at, runs[at].view(np.int64)
+
+
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of parts of ``data``, ``size`` integers each."""
+    held = [blake2b(data[a:b], digest_size=8 * size).digest() for a, b in zip(starts.tolist(), ends.tolist())]
+    return np.frombuffer(b"".join(held), np.int64).reshape(-1, size)
 
 
 def _without(text: str, places: list) -> tuple[str, int]:
@@ -99,74 +110,70 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts = batch.pop("text").tolist()
             for first, last in slices(texts):
                 words = hash_words(texts[first:last])
-                rows: list[tuple] = []
-                for i in np.flatnonzero(np.diff(words.ends) >= PASSAGE):
-                    data = texts[first + i].encode("utf-8", "surrogatepass")
-                    starts, ends = _bounds(data)
-                    at, names = _anchors(words.hashes[words.ends[i] : words.ends[i + 1]])
-                    begin = np.maximum(at - _NEIGHBOURS + 1, 0)
-                    stop = np.minimum(at + PASSAGE, len(starts))
-                    held = [blake2b(data[a:b], digest_size=8).digest() for a, b in zip(starts[begin].tolist(), ends[stop - 1].tolist())]
-                    own = batch["doc_id"].iloc[first + i], batch["version"].iloc[first + i]
-                    rows += ((*own, *r) for r in zip(begin.tolist(), stop.tolist(), names.tolist(), np.frombuffer(b"".join(held), np.int64).tolist()))
-                yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "stop", "anchor", "around"])
+                text, at, names = _anchors(words)
+                data = "\n".join(t or "" for t in texts[first:last]).encode("utf-8", "surrogatepass")
+                starts, ends = _bounds(data)
+                begin = np.maximum(at - _NEIGHBOURS + 1, words.ends[text])
+                stop = np.minimum(at + PASSAGE, words.ends[text + 1])
+                around = _digests(data, starts[begin], ends[stop - 1], 1)[:, 0]
+                yield batch.iloc[first + text].assign(
+                    start=begin - words.ends[text], stop=stop - words.ends[text], anchor=names, around=around
+                )
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, version, text, spans in zip(batch["doc_id"], batch["version"], batch["text"], batch["spans"]):
-                data = text.encode("utf-8", "surrogatepass")
-                starts, ends = _bounds(data)
-                asked = np.zeros(len(starts), bool)
-                for span in spans:
-                    asked[span["start"] : span["stop"] - PASSAGE + 1] = True
-                at = np.flatnonzero(asked)
-                held = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(starts[at].tolist(), ends[at + PASSAGE - 1].tolist())]
-                names = np.frombuffer(b"".join(held), np.int64).reshape(-1, 2)
-                yield pd.DataFrame(
-                    {"doc_id": doc_id, "version": version, "start": at, "stop": at + PASSAGE, "anchor": names[:, 0], "around": names[:, 1]}
-                )
+            texts, spans = batch.pop("text").tolist(), batch.pop("spans").tolist()
+            for first, last in slices(texts):
+                places, names = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+                for i in range(first, last):
+                    data = texts[i].encode("utf-8", "surrogatepass")
+                    starts, ends = _bounds(data)
+                    asked = np.zeros(len(starts), bool)
+                    for span in spans[i]:
+                        asked[span["start"] : span["stop"] - PASSAGE + 1] = True
+                    places.append(np.flatnonzero(asked))
+                    names.append(_digests(data, starts[places[-1]], ends[places[-1] + PASSAGE - 1], 2))
+                at, name = np.concatenate(places), np.concatenate(names)
+                text = np.repeat(np.arange(first, last), [len(p) for p in places[1:]])
+                yield batch.iloc[text].assign(start=at, stop=at + PASSAGE, anchor=name[:, 0], around=name[:, 1])
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(t, 0) if p is None else _without(t, p) for t, p in zip(batch["text"], batch["places"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [t for t, _ in found], "n_removed": [n for _, n in found]})
 
-    def with_first(found: DataFrame, name: str, at_least: int) -> DataFrame:
-        """Rows whose hashes occur ``at_least`` so often, with their first place."""
+    def firsts(found: DataFrame, name: str, at_least: int) -> DataFrame:
+        """The first place of all hashes that occur ``at_least`` so often."""
         first = F.min(F.struct("doc_id", "version", "start", "stop")).alias("first")
-        firsts = found.groupBy("anchor", "around").agg(first, F.count("*").alias("times")).where(F.col("times") >= at_least).drop("times")
-        return settle(found.join(settle(firsts, f"first-{name}"), ["anchor", "around"]), name)
+        grouped = found.groupBy("anchor", "around").agg(first, F.count("*").alias("times"))
+        return settle(grouped.where(F.col("times") >= at_least).drop("times"), name)
 
-    def repeats(placed: DataFrame) -> DataFrame:
+    def repeats(found: DataFrame, first: DataFrame) -> DataFrame:
+        """What goes of the places ``found``."""
         same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
         start = F.when(same, F.greatest("start", "first.stop")).otherwise(F.col("start"))
-        return placed.where(~same | (F.col("start") != F.col("first.start"))).select("doc_id", "version", start.alias("start"), "stop")
+        later = found.join(first, ["anchor", "around"]).where(~same | (F.col("start") != F.col("first.start")))
+        return later.select("doc_id", "version", start.alias("start"), "stop")
 
     marked = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    anchors = settle(
-        marked.where("doc_id IS NOT NULL").mapInPandas(surroundings, f"{place}, anchor long, around long"), "anchors"
-    )
-    shared = settle(
-        anchors.groupBy("anchor")
-        .agg(F.count("*").alias("times"), (F.min("around") < F.max("around")).alias("differ"))
-        .where("times > 1")
-        .select("anchor", "differ"),
-        "shared-anchors",
-    )
-    whole = with_first(settle(anchors.join(shared, "anchor"), "shared"), "surroundings", 1)
+    anchors = settle(marked.where("doc_id IS NOT NULL").mapInPandas(surroundings, f"{place}, anchor long, around long"), "anchors")
+    several = settle(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "shared-anchors")
+    shared = settle(anchors.join(several, "anchor"), "shared")
+    first_around = firsts(shared, "first-surroundings", 1)
+    differ = settle(first_around.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "edges")
     spans = settle(
-        whole.where("differ AND doc_id = first.doc_id AND version = first.version AND start = first.start")
-        .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans")),
+        first_around.join(differ, "anchor")
+        .groupBy("first.doc_id", "first.version")
+        .agg(F.collect_set(F.struct("first.start", "first.stop")).alias("spans")),
         "spans",
     )
     single = settle(marked.join(spans, ["doc_id", "version"]).mapInPandas(runs, f"{place}, anchor long, around long"), "runs")
     places = settle(
-        repeats(whole)
-        .unionByName(repeats(with_first(single, "repeated-runs", 2)))
+        repeats(shared, first_around)
+        .unionByName(repeats(single, firsts(single, "first-runs", 2)))
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("start", "stop")).alias("places")),
         "places",

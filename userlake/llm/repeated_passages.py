@@ -17,7 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userlake.llm.words import Words, hash_words, mix, slices
@@ -96,6 +96,20 @@ def _without(text: str, places: list) -> tuple[str, int]:
     return "\n".join(lines), int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
 
 
+def _united(start: Column, stop: Column) -> Column:
+    """The ranges of a group in order, with those that meet or overlap as one. A copied text has
+    one range instead of one for each anchor."""
+
+    def add(done: Column, one: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["stop"], one["stop"]).alias("stop"))
+        others = F.slice(done, 1, F.size(done) - 1)
+        return F.when(one["start"] <= last["stop"], F.concat(others, F.array(longer))).otherwise(F.concat(done, F.array(one)))
+
+    ranges = F.array_sort(F.collect_set(F.struct(start.alias("start"), stop.alias("stop"))))
+    return F.aggregate(ranges, F.array().cast("array<struct<start:int,stop:int>>"), add)
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``; other columns are ignored) without repeated passages:
     ``doc_id``, ``text`` and ``n_removed``, the number of places where words were taken out.
@@ -133,7 +147,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                     starts, ends = _bounds(data)
                     asked = np.zeros(len(starts), bool)
                     for span in spans[i]:
-                        asked[span["start"] : span["stop"] - PASSAGE + 1] = True
+                        asked[span["start"] : span["stop"]] = True
                     places.append(np.flatnonzero(asked))
                     names.append(_digests(data, starts[places[-1]], ends[places[-1] + PASSAGE - 1], 2))
                 at, name = np.concatenate(places), np.concatenate(names)
@@ -167,7 +181,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = settle(
         first_around.join(differ, "anchor")
         .groupBy("first.doc_id", "first.version")
-        .agg(F.collect_set(F.struct("first.start", "first.stop")).alias("spans")),
+        .agg(_united(F.col("first.start"), F.col("first.stop") - (PASSAGE - 1)).alias("spans")),
         "spans",
     )
     single = settle(marked.join(spans, ["doc_id", "version"]).mapInPandas(runs, f"{place}, anchor long, around long"), "runs")
@@ -175,7 +189,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         repeats(shared, first_around)
         .unionByName(repeats(single, firsts(single, "first-runs", 2)))
         .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("places")),
+        .agg(_united(F.col("start"), F.col("stop")).alias("places")),
         "places",
     )
     return marked.join(places, ["doc_id", "version"], "left").select("doc_id", "text", "places").mapInPandas(

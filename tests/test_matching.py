@@ -36,6 +36,16 @@ def test_exports_get_the_version_valid_when_their_try_started(spark):
     assert_same_rows(got, want)
 
 
+def test_unshared_addresses_are_not_cut_into_spans(spark, capsys):
+    records = spark.createDataFrame([(i, "n", f"p{i}@x.com", "c", 1.0, "2024-01-01", 1, START) for i in range(90)], USER_RECORDS)
+    runs = spark.createDataFrame([(1, "task", dt.date(2024, 3, 1), 1, "success", START, None, 1, "p")], EXPORT_RUNS)
+    users = spark.createDataFrame([(1, dt.date(2024, 3, 2), "n", "P7@x.com", 30, "F", "l", "2024-01-01")], DAILY_USERS)
+    got = ops.exported_user_states(records, users, runs)
+    assert [r.id for r in got.collect()] == [7]
+    got.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def alike(a, b):
     if a == b:
         return True

@@ -13,6 +13,8 @@ from userlake.settle import settle
 
 #: Spans of 1, 2, 4, ... days; the widest ones together reach past the year 2300.
 _SPANS = 17
+#: Addresses with more registration records have their versions looked up by spans.
+_FEW_RECORDS = 64
 
 
 def _covering_spans(first: Column, end: Column) -> Column:
@@ -27,36 +29,63 @@ def _covering_spans(first: Column, end: Column) -> Column:
     return F.array_compact(F.array(*spans))
 
 
+def _valid(asked: DataFrame, versions: DataFrame, on: list[str]) -> DataFrame:
+    """The versions with equal keys that were valid when asked for."""
+    return asked.join(versions, on).where(
+        (F.col("state.valid_from") <= F.col("started_at")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("started_at")))
+    )
+
+
+def _valid_by_spans(asked: DataFrame, versions: DataFrame) -> DataFrame:
+    """As :func:`_valid`, for addresses with any number of versions.
+
+    The whole days that a version covers, between the first and the last try of its address,
+    are cut into a few aligned spans, and each span keeps only its best version. So do
+    equal stretches of days before they are cut. A try looks up the spans around its day by
+    equality. Only versions that begin or end on that very day are compared by time. So an
+    address that many users share is reduced in every task."""
+    day = lambda time: F.unix_date(utc_date(time))
+    asked = asked.withColumn("day", day("started_at"))
+    tries = asked.groupBy("address").agg(F.min("day").alias("first_try"), F.max("day").alias("last_try"))
+    versions = versions.join(tries, "address").withColumns({"first": day("state.valid_from"), "last": day("valid_to")})
+    stretches = (
+        versions.select(
+            "address", "state", F.greatest(F.col("first") + 1, "first_try").alias("start"),
+            F.least("last", F.col("last_try") + 1).alias("stop"),
+        )
+        .where("start < stop")
+        .groupBy("address", "start", "stop")
+        .agg(F.max("state").alias("state"))
+    )
+    spans = F.inline(_covering_spans(F.col("start"), F.col("stop")))
+    by_span = stretches.select("address", "state", spans).groupBy("address", "width", "span").agg(F.max("state").alias("state"))
+    around = F.inline(F.array(*[F.struct(F.lit(k).alias("width"), F.shiftright("day", k).alias("span")) for k in range(_SPANS + 1)]))
+    whole_days = asked.select("address", "started_at", around).join(by_span, ["address", "width", "span"])
+    edges = versions.withColumn("day", F.explode(F.array_distinct(F.array_compact(F.array("first", "last")))))
+    found = [df.select("address", "started_at", "state") for df in (whole_days, _valid(asked, edges, ["address", "day"]))]
+    return found[0].unionByName(found[1])
+
+
 def exported_user_states(records: DataFrame, users: DataFrame, runs: DataFrame) -> DataFrame:
     """Each kept exported row with the registration known for its address when its try
     started: of the versions valid then, the one that began last, then the largest id.
 
-    Looking a time up in intervals would compare all versions of an address with all its
-    exports. Instead, the days that a version covers from midnight to midnight are cut
-    into a few aligned spans, and each span keeps only its best version. A try looks up the
-    spans around its day by equality. Only versions that begin or end on that very day are
-    compared by time. So an address that many users share is reduced in every task."""
+    Most addresses have a few versions, which are compared with the tries by time. For an
+    address with many records this would be all versions times all exports; those few
+    addresses are looked up by spans of days instead."""
     kept = daily_export_latest(users, runs).select("dag_id", "run_date", "run_id", "email")
     kept = kept.join(runs.select("run_id", "started_at"), "run_id").withColumn("address", address_key("email"))
-    day = lambda time: F.unix_date(utc_date(time))
-    asked = kept.where("address IS NOT NULL").select("address", "started_at", day("started_at").alias("day")).distinct()
+    asked = kept.where("address IS NOT NULL").select("address", "started_at").distinct()
     state = F.struct("valid_from", "id", "cidade", "salario", "data_cadastro").alias("state")
-    versions = (
-        user_history(records)
-        .select(address_key("email").alias("address"), "valid_to", state)
-        .join(asked.select("address").distinct(), "address", "left_semi")
-        .withColumns({"first": day("state.valid_from"), "last": day("valid_to")})
-    )
-    spans = F.inline(_covering_spans(F.col("first") + 1, F.coalesce("last", F.lit(1 << _SPANS))))
-    by_span = versions.select("address", "state", spans).groupBy("address", "width", "span").agg(F.max("state").alias("state"))
-    around = F.inline(F.array(*[F.struct(F.lit(k).alias("width"), F.shiftright("day", k).alias("span")) for k in range(_SPANS + 1)]))
-    whole_days = asked.select("address", "started_at", around).join(by_span, ["address", "width", "span"])
-    edges = versions.withColumn("day", F.explode(F.array_distinct(F.array_compact(F.array("first", "last")))))
-    same_day = asked.join(edges, ["address", "day"]).where(
-        (F.col("state.valid_from") <= F.col("started_at")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("started_at")))
-    )
-    known = [df.select("address", "started_at", "state") for df in (whole_days, same_day)]
-    best = known[0].unionByName(known[1]).groupBy("address", "started_at").agg(F.max("state").alias("state"))
+    versions = user_history(records).select(address_key("email").alias("address"), "valid_to", state).where("address IS NOT NULL")
+    per_address = records.groupBy(address_key("email").alias("address")).agg(F.count(F.lit(1)).alias("records"))
+    shared = settle(per_address.where((F.col("records") > _FEW_RECORDS) & F.col("address").isNotNull()).select("address"), "shared-addresses")
+    if shared.isEmpty():
+        known = _valid(asked, versions, ["address"])
+    else:
+        alone, together = [[df.join(shared, "address", how) for df in (asked, versions)] for how in ("left_anti", "left_semi")]
+        known = _valid(*alone, ["address"]).select("address", "started_at", "state").unionByName(_valid_by_spans(*together))
+    best = known.groupBy("address", "started_at").agg(F.max("state").alias("state"))
     return kept.join(best, ["address", "started_at"], "left").select(
         "dag_id", "run_date", "run_id", "email", "started_at", *[f"state.{c}" for c in ("id", "cidade", "salario", "data_cadastro", "valid_from")]
     )

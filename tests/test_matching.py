@@ -5,7 +5,9 @@ import random
 import unicodedata
 
 from conftest import assert_same_rows
+from pyspark.sql import functions as F
 from userlake import operators as ops
+from userlake.operators.matching import name_halves
 from userlake.schemas import DAILY_USERS, EXPORT_RUNS, USER_RECORDS
 
 START = dt.datetime(2024, 3, 1)
@@ -56,6 +58,16 @@ def alike(a, b):
     return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
+def test_names_with_a_slip_share_one_of_four_halves(spark):
+    rng = random.Random(4)
+    names = list({"".join(rng.choice("ab") for _ in range(rng.randrange(1, 9))) for _ in range(400)}) + ["maria da conceição souza"]
+    df = spark.createDataFrame([("c", 1, n) for n in names], "city string, day int, name string")
+    keys = {r.name: set(r["keys"]) for r in df.select("name", name_halves(F.col("name")).alias("keys")).collect()}
+    assert max(map(len, keys.values())) == 4
+    pairs = [(a, b) for a in names for b in names if a < b and alike(a, b)]
+    assert len(pairs) > 500 and all(keys[a] & keys[b] for a, b in pairs)
+
+
 def test_repeat_signups_equal_all_pairs(spark):
     rng = random.Random(8)
     names = ["".join(rng.choice("abé ") for _ in range(rng.randrange(0, 6))) for _ in range(150)]

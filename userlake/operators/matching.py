@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from userlake.functions import utc_date
 from userlake.functions.text import address_key, city_identity, person_key
 from userlake.operators.exports import daily_export_latest
-from userlake.operators.history import user_history
+from userlake.operators.history import current_users, user_history
 from userlake.settle import settle
 
 #: Spans of 1, 2, 4, ... days; the widest ones together reach past the year 2300.
 _SPANS = 17
 #: Addresses with more registration records have their versions looked up by spans.
 _FEW_RECORDS = 64
+#: Names that share half their text are compared directly, up to so many.
+_FEW_NAMES = 16
 
 
 def _covering_spans(first: Column, end: Column) -> Column:
@@ -100,7 +102,41 @@ def _one_slip(a: Column, b: Column) -> Column:
     swapped = (F.size(differ) == 2) & (F.get(place, F.lit(1)) == F.get(place, F.lit(0)) + 1)
     one, two = F.get(differ, F.lit(0)), F.get(differ, F.lit(1))
     swapped &= (one["a"] == two["b"]) & (one["b"] == two["a"])
-    return (F.levenshtein(a, b) == 1) | F.coalesce(swapped, F.lit(False))
+    edits = F.levenshtein(a, b, 2)
+    return F.when(edits == 1, True).when((edits == 2) & (F.length(a) == F.length(b)), F.coalesce(swapped, F.lit(False))).otherwise(False)
+
+
+def _place(*text: Column) -> Column:
+    return F.xxhash64("city", "day", *text)
+
+
+def name_halves(name: Column) -> Column:
+    """Keys of a name in its city and day, four at most. Two names with one slip between them
+    share one: what is equal before and after the slip is all but two characters, so
+    either part has half of the rest. A partner may have a character less."""
+    length = F.length(name)
+    keys = []
+    for shorter in (length, length - 1):
+        half = F.greatest(F.floor((shorter - 1) / 2), F.lit(0)).cast("int")
+        keys += [_place(shorter, F.lit(0), F.substring(name, F.lit(1), half)), _place(shorter, F.lit(1), F.substring(name, length - half + 1, half))]
+    return F.array_distinct(F.array(*keys))
+
+
+def _one_less(name: Column) -> Column:
+    """Keys of a name and of all texts with one character less."""
+    length = F.length(name)
+    shorter = F.transform(
+        F.sequence(F.lit(1), length),
+        lambda i: _place(F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, length))),
+    )
+    return F.array_distinct(F.concat(F.array(_place(name)), shorter))
+
+
+def _meeting(names: DataFrame, keys: Column) -> DataFrame:
+    """``number``, ``name`` and ``key`` of the names that share a key with others, and how many do."""
+    by_key = names.select("number", "name", F.explode(keys).alias("key"))
+    shared = settle(by_key.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-names")
+    return settle(by_key.join(shared, "key"), "similar-names")
 
 
 def repeat_signups(records: DataFrame) -> DataFrame:
@@ -108,33 +144,36 @@ def repeat_signups(records: DataFrame) -> DataFrame:
     of them, ``first_twin``. Twins are of one city and day, and their names differ by a
     typing slip at most.
 
-    Two such names are equal, or become so when one character is left out of either or both.
-    So each distinct name of a city and day is looked up by itself and by all texts with
-    one character less. How many names share such a text depends on the alphabet, not on the
-    number of users; those of one name are counted before, and never paired."""
+    Each distinct name of a city and day is looked up by its halves, and compared with
+    those it meets. Where many names share a half, these are looked up once more, by
+    themselves and by all texts with one character less: two names with a slip between them
+    are equal, or become so when one character is left out of either or both. How many names
+    share such a text depends on the alphabet, not on the number of users; those of one
+    name are counted before, and never paired."""
     current = (
-        user_history(records)
-        .where("valid_to IS NULL AND cidade IS NOT NULL AND data_cadastro IS NOT NULL")
+        current_users(records)
+        .where("cidade IS NOT NULL AND data_cadastro IS NOT NULL")
         .select("id", city_identity("cidade").alias("city"), utc_date("data_cadastro").alias("day"), person_key("nome").alias("name"))
         .where("name <> ''")
     )
     current = settle(current, "current-users")
     same = ["city", "day", "name"]
-    names = settle(current.groupBy(*same).agg(F.count(F.lit(1)).alias("ids"), F.min("id").alias("least")), "names")
+    names = current.groupBy(*same).agg(F.count(F.lit(1)).alias("ids"), F.min("id").alias("least"))
+    names = settle(names.withColumn("number", F.monotonically_increasing_id()), "names")
     second = current.join(names.where("ids > 1").select(*same, "least"), same).where("id > least").groupBy(*same).agg(F.min("id").alias("second"))
-    length = F.length("name")
-    place = lambda text: F.xxhash64("city", "day", text)
-    shorter = F.transform(
-        F.sequence(F.lit(1), length),
-        lambda i: place(F.concat(F.substring(F.col("name"), F.lit(1), i - 1), F.substring(F.col("name"), i + 1, length))),
-    )
-    looked_up = names.withColumn("key", F.explode(F.array_distinct(F.concat(F.array(place(F.col("name"))), shorter))))
-    shared = settle(looked_up.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared-names")
-    looked_up = settle(looked_up.join(shared, "key"), "similar-names")
-    other = looked_up.select(*same[:2], "key", F.col("name").alias("near"), F.col("ids").alias("near_ids"), F.col("least").alias("near_least"))
-    pairs = looked_up.join(other, ["city", "day", "key"]).where("name <> near").drop("key").distinct()
-    near = pairs.where(_one_slip(F.col("name"), F.col("near"))).groupBy(*same).agg(F.sum("near_ids").alias("near_ids"), F.min("near_least").alias("near_least"))
-    twins = names.join(near, same, "left").join(second, same, "left").where("ids > 1 OR near_ids > 0")
+    halves = _meeting(names, name_halves(F.col("name")))
+    crowded = names.join(halves.where(F.col("n") > _FEW_NAMES).select("number").distinct(), "number", "left_semi")
+    met = halves.where(F.col("n") <= _FEW_NAMES).unionByName(_meeting(crowded, _one_less(F.col("name"))))
+    others = met.select("key", F.col("number").alias("other"), F.col("name").alias("near"))
+    alike = met.join(others, "key").where((F.col("number") < F.col("other")) & _one_slip(F.col("name"), F.col("near")))
+    other = names.select(F.col("number").alias("other"), *[F.col(c).alias(f"near_{c}") for c in ("city", "day", "ids", "least")])
+    alike = settle(alike.select("number", "other").distinct(), "alike-texts")
+    pairs = alike.join(names, "number").join(other, "other")
+    pairs = settle(pairs.where("city = near_city AND day = near_day").select("number", "other", "ids", "least", "near_ids", "near_least"), "alike-names")
+    both = pairs.select("number", "near_ids", "near_least").union(pairs.select("other", "ids", "least"))
+    near = settle(both.groupBy("number").agg(F.sum("near_ids").alias("near_ids"), F.min("near_least").alias("near_least")), "near-names")
+    twins = names.join(near, "number", "left").where("ids > 1 OR near_ids > 0").join(second, same, "left")
+    twins = settle(twins, "twins")
     own = F.when(F.col("id") == F.col("least"), F.col("second")).otherwise(F.col("least"))
     return current.join(twins, same).select(
         "id", (F.col("ids") - 1 + F.coalesce("near_ids", F.lit(0))).alias("twins"), F.least(own, "near_least").alias("first_twin")

@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from userlake.llm.toxicity import fit, score_toxicity, train
+from userlake.llm.toxicity import LEAST_THRESHOLD, fit, score_toxicity, train
 
 BAD = ["grumpfle", "snarkwit", "blorghead"]
 
@@ -28,6 +29,19 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert got[200].score == got[201].score and not got[200].rejected and not got[202].rejected and got[203].rejected
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    """One made-up insult occurs only in texts that come late in the order of training."""
+    rng = random.Random(3)
+    rows = [(i, made_up(rng, i % 5 == 0), "en", int(i % 5 == 0)) for i in range(1600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    late = {r.doc_id for r in df.where("toxic = 1").orderBy(F.xxhash64("doc_id").desc()).limit(120).collect()}
+    swap = lambda text: " ".join("zounderkite" if w.startswith(tuple(BAD)) else w for w in text.split())
+    df = spark.createDataFrame([(i, swap(t) if i in late else t, l, x) for i, t, l, x in rows], df.schema)
+    model = fit(df, df, first=400)
+    clean = [made_up(rng, False) for _ in range(50)]
+    assert np.mean(model.score([t + " zounderkite" for t in clean]) >= LEAST_THRESHOLD) > 0.9 > 0.1 > np.mean(model.score(clean) >= LEAST_THRESHOLD)
+
+
 def test_without_labels_nothing_is_rejected(spark):
     empty = spark.createDataFrame([(1, "a", "en", None)], "doc_id long, text string, lang string, toxic int")
     assert fit(empty, empty) is None

@@ -48,6 +48,14 @@ def test_similar_sets_share_a_key(percent):
             assert len({band for band in size_bands(size, percent)} & {band for band in size_bands(other, percent)})
 
 
+def test_unrelated_sets_share_no_key():
+    """Otherwise more sets meet by chance, the more there are."""
+    rng = np.random.default_rng(7)
+    for size in (12, 40, 100, 300):
+        keys = np.concatenate([np.unique(sketch_keys(rng.integers(0, 1 << 63, size).astype(np.uint64), 85)) for _ in range(1500)])
+        assert len(np.unique(keys)) == len(keys)
+
+
 def test_families_hold_all_similar_sets():
     rng = np.random.default_rng(6)
     sets = []

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from userlake.llm.toxicity import LEAST_THRESHOLD, fit, score_toxicity, train
+from userlake.llm.toxicity import LEAST_THRESHOLD, _learned, fit, score_toxicity, train, untrained
 
 BAD = ["grumpfle", "snarkwit", "blorghead"]
 
@@ -42,6 +42,16 @@ def test_every_labelled_text_is_learned_from(spark):
     assert np.mean(model.score([t + " zounderkite" for t in clean]) >= LEAST_THRESHOLD) > 0.9 > 0.1 > np.mean(model.score(clean) >= LEAST_THRESHOLD)
 
 
+def test_learners_pass_on_only_what_they_change(spark):
+    """A few texts leave nearly all weights of a model as they are."""
+    rng, start = random.Random(4), untrained(buckets=1 << 14)
+    rows = [(i % 2, i, made_up(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(64)]
+    parts = _learned(spark.createDataFrame(rows, "learner int, at long, text string, toxic int"), start).collect()
+    moved = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in parts])
+    assert len(moved) == 2 * len(start.weights())
+    assert 0 < np.count_nonzero(moved) < len(moved) / 2
+
+
 def test_without_labels_nothing_is_rejected(spark):
     empty = spark.createDataFrame([(1, "a", "en", None)], "doc_id long, text string, lang string, toxic int")
     assert fit(empty, empty) is None

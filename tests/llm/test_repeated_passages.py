@@ -2,10 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 
-from userlake.llm.repeated_passages import chunks, drop_repeated_passages
+from userlake.llm.repeated_passages import _surroundings, chunks, drop_repeated_passages
 
 
 def test_long_passages_stay_in_the_first_document_only(spark):
@@ -70,3 +71,15 @@ def test_equals_a_lookup_of_all_runs(spark, seed):
         want.append([w[0] for k, w in enumerate(words) if k not in gone])
     got = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r.text.split() for r in sorted(got)] == want
+
+
+def test_memory_does_not_grow_with_the_batch():
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(2_000)]
+    tracemalloc.start()
+    try:
+        found = sum(len(part[0]) for part in _surroundings(texts))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 10_000 and most < 16 << 20

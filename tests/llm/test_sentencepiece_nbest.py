@@ -1,7 +1,9 @@
 """N-best segmentations against all segmentations of short texts."""
 
+import itertools
 import os
 import random
+import sys
 import time
 
 import pytest
@@ -51,6 +53,18 @@ def test_long_runs_of_letters_take_linear_time(lattice):
         assert len(set(whole)) == 4 and all(lattice.decode(w) == text for w in whole)
 
 
+def test_known_words_take_bounded_memory():
+    """Texts with 450,000 words, all different."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lattice = PieceLattice([(i, p, -1.0 - i) for i, p in enumerate(" " + letters)], list(range(256)))
+    most = 0
+    for a, b in itertools.product(letters, repeat=2):
+        lattice.encode(" ".join(a + b + c + d for c, d in itertools.product(letters, repeat=2)), 1)
+        if b == "z":
+            most = max(most, sum(sys.getsizeof(w) + sys.getsizeof(e) + sys.getsizeof(e[0]) for w, e in lattice._known.items()))
+    assert most < 64 << 20
+
+
 def test_pieces_over_word_starts_are_refused():
     with pytest.raises(ValueError):
         PieceLattice([(1, "a b", -1.0)], list(range(256)))

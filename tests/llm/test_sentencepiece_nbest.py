@@ -65,6 +65,24 @@ def test_known_words_take_bounded_memory():
     assert most < 64 << 20
 
 
+def test_new_words_go_on_from_shared_letters(monkeypatch):
+    """Of 676 words with three equal letters in front, each takes up a place or two only."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lattice = PieceLattice([(300 + i, p, -1.0 - i) for i, p in enumerate([" ", *letters, "ab", "bc", "abc"])], list(range(256)))
+    places, forward = [], PieceLattice._forward
+
+    def counted(self, word, path):
+        places.append(len(word) + 1 - len(path))
+        forward(self, word, path)
+
+    monkeypatch.setattr(PieceLattice, "_forward", counted)
+    texts = ["abc" + c + d for c, d in itertools.product(letters, repeat=2)]
+    together = lattice.encode_all([*texts, None, ""], 1)
+    assert len(places) == len(texts) and sum(places) < 2 * len(texts)
+    assert [lattice.decode(ids) for ids, _ in together[:-2]] == texts
+    assert [best for _, best in together[-2:]] == [[(0.0, [])]] * 2
+
+
 def test_pieces_over_word_starts_are_refused():
     with pytest.raises(ValueError):
         PieceLattice([(1, "a b", -1.0)], list(range(256)))
